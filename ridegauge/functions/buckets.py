@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 Range = tuple[float | None, float | None, int]
 
-# Duration brackets in seconds: labels are the upper bound in minutes, with
-# 100 for an hour or more. Zero and negative durations keep their own value.
+# Duration brackets in whole seconds: labels are the upper bound in minutes,
+# with 100 for an hour or more. Zero and negative durations keep their own
+# value (the ``otherwise`` of the scheme).
 DURATION_RANGES: list[Range] = [
     (1, 60, 1),
     (60, 300, 5),
@@ -59,22 +60,30 @@ DISTANCE_PRESETS = {
 
 
 def bracket(value: Column, ranges: Sequence[Range], otherwise: Column | int) -> Column:
-    """Label ``value`` with the first range ``[low, high)`` that holds it.
-
-    ``low`` or ``high`` may be None for an open end. Values no range holds get
-    ``otherwise``; NULL values stay NULL. Spark orders NaN above every number,
-    so NaN falls into a range only if that range is open above.
+    """Label ``value`` with the range ``[low, high)`` that holds it.
+
+    Ranges must be ascending and must not overlap; ``low`` may be None on the
+    first range and ``high`` None on the last. The CASE tests only upper
+    bounds in order, with gaps between ranges mapped to ``otherwise``, so
+    ``value`` appears about once per range. Values no range holds get
+    ``otherwise``; NULL stays NULL. Spark orders NaN above every number, so
+    NaN fails every upper-bound test and gets ``otherwise`` unless the last
+    range is open above.
     """
-    expr = None
+    other = otherwise if isinstance(otherwise, Column) else F.lit(otherwise)
+    expr = F.when(value.isNull(), F.lit(None).cast("bigint"))
+    prev_high = None
     for low, high, label in ranges:
-        cond = F.lit(True)
         if low is not None:
-            cond = cond & (value >= F.lit(low))
-        if high is not None:
-            cond = cond & (value < F.lit(high))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    other = otherwise if isinstance(otherwise, Column) else F.lit(otherwise)
-    return F.when(value.isNull(), F.lit(None)).otherwise(expr.otherwise(other))
+            if prev_high is None or low > prev_high:
+                expr = expr.when(value < F.lit(low), other)
+            elif low < prev_high:
+                raise ValueError("ranges overlap or are not ascending")
+        if high is None:
+            return expr.otherwise(F.lit(label))
+        expr = expr.when(value < F.lit(high), F.lit(label))
+        prev_high = high
+    return expr.otherwise(other)
 
 
 def duration_bucket(seconds: Column | str) -> Column:

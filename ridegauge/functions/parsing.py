@@ -30,12 +30,13 @@ NAN_RE = r"(?i)\A[+-]?nan\z"
 
 # Layout A time text: year-month-day hour:minute:second, 24-hour clock.
 YMD24_RE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"
-# Layout B time text: month/day/year hour:minute:second AM or PM, 12-hour clock.
+# Layout B time text: month/day/year hour:minute:second AM or PM, 12-hour
+# clock with hours 1 to 12.
 MDY12_RE = (
-    r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9] (?:AM|PM)\z"
+    r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (?:AM|PM)\z"
 )
 # The time-of-day part of layout B text on its own.
-CLOCK12_RE = r"\A[0-9]{1,2}:[0-9]{2}:[0-9]{2} (?:AM|PM)\z"
+CLOCK12_RE = r"\A(?:0?[1-9]|1[0-2]):[0-9]{2}:[0-9]{2} (?:AM|PM)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,11 +81,8 @@ def parse_ymd24(c: Column | str) -> Column:
 
 
 def _hour24(hour12: Column, meridiem: Column) -> Column:
-    """Hour 0-23 from a 12-hour clock hour (1-12) and AM/PM; else NULL."""
-    return F.when(
-        hour12.between(1, 12),
-        (hour12 % 12) + F.when(meridiem == "PM", 12).otherwise(0),
-    )
+    """Hour 0-23 from a 12-hour clock hour (1-12, already checked) and AM/PM."""
+    return (hour12 % 12) + F.when(meridiem == "PM", 12).otherwise(0)
 
 
 def parse_mdy12(c: Column | str) -> Column:
@@ -94,12 +92,11 @@ def parse_mdy12(c: Column | str) -> Column:
     """
     c = _col(c)
     p = F.split(c, "[/ :]")
-    hour = _hour24(p[3].cast("int"), p[6])
     ts = F.try_make_timestamp_ntz(
         p[2].cast("int"), p[0].cast("int"), p[1].cast("int"),
-        hour, p[4].cast("int"), p[5].cast("int"),
+        _hour24(p[3].cast("int"), p[6]), p[4].cast("int"), p[5].cast("int"),
     )
-    return F.when(c.rlike(MDY12_RE) & hour.isNotNull(), ts)
+    return F.when(c.rlike(MDY12_RE), ts)
 
 
 TIMESTAMP_PARSERS = {"ymd24": parse_ymd24, "mdy12": parse_mdy12}
@@ -128,14 +125,23 @@ def clock12_to_24(time_text: Column | str) -> Column:
     """``h:mm:ss AM|PM`` rewritten as ``HH:mm:ss``; NULL when not such text."""
     t = _col(time_text)
     p = F.split(t, "[: ]")
-    hour = clock12_hour(t)
-    return F.when(hour.isNotNull(), F.format_string("%02d:%s:%s", hour, p[1], p[2]))
+    hour = _hour24(p[0].cast("int"), p[3])
+    return F.when(t.rlike(CLOCK12_RE), F.format_string("%02d:%s:%s", hour, p[1], p[2]))
+
+
+def _epoch_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.timestamp_diff("SECOND", epoch, ts)
 
 
 def seconds_of_day(ts: Column | str) -> Column:
-    """Seconds since midnight of a timestamp's wall clock."""
-    ts = _col(ts)
-    return (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("bigint")
+    """Seconds since midnight of a timestamp's wall clock.
+
+    Written with one reference to ``ts`` so a large parse expression is not
+    repeated in the generated code.
+    """
+    return F.pmod(_epoch_seconds(_col(ts)), F.lit(86400)).cast("bigint")
 
 
 def clock_diff_seconds(start: Column | str, end: Column | str) -> Column:
