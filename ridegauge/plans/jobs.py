@@ -20,6 +20,8 @@ from ridegauge.operators import metrics, normalize, quality, rankings, shares, v
 from ridegauge.plans import ingest, reports
 from ridegauge.sources import raw_lines, tables
 from ridegauge.sources.layouts import CAB_LAYOUT
+from ridegauge.streaming import counts as stream_counts
+from ridegauge.streaming import ingest as stream_ingest
 
 
 def _cab(spark, folder):
@@ -416,3 +418,42 @@ def write_city_report(spark: SparkSession, folder: str) -> DataFrame:
                           tables.table_path(folder, tables.CAB_TABLE),
                           tables.table_path(folder, tables.GREEN_TABLE))
     return ingest.write_report(spark, city_report(spark, folder), f"{out}/city_report")
+
+
+# Streams -------------------------------------------------------------------------------
+# Each stream reads the stored table file as its landing folder; progress and
+# results live in a folder named from the input path, so running a job again
+# resumes from its saved progress instead of counting anything twice.
+
+def _stream_dir(spark, job, folder, table):
+    return storage.job_dir(spark, job, tables.table_path(folder, table))
+
+
+def stream_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout-A trips per hour, maintained by a stream over the record files."""
+    out = _stream_dir(spark, "stream_trips_by_hour", folder, tables.CAB_TABLE)
+    return stream_counts.trips_by_hour(spark, folder, out, f"{tables.CAB_TABLE}.parquet")
+
+
+def stream_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout-B trips per duration bracket, maintained by a stream."""
+    out = _stream_dir(spark, "stream_duration_histogram", folder, tables.GREEN_TABLE)
+    return stream_counts.duration_histogram(spark, folder, out, f"{tables.GREEN_TABLE}.parquet")
+
+
+def stream_company_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout-A trips per digit company code, maintained by a stream."""
+    out = _stream_dir(spark, "stream_company_counts", folder, tables.CAB_TABLE)
+    return stream_counts.company_counts(spark, folder, out, f"{tables.CAB_TABLE}.parquet")
+
+
+def incremental_city_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The layout-A report kept current as record files arrive."""
+    out = _stream_dir(spark, "incremental_city_report", folder, tables.CAB_TABLE)
+    return stream_counts.city_report(spark, folder, out, f"{tables.CAB_TABLE}.parquet")
+
+
+def stream_ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-line files ingested as they land into the typed table and quarantine."""
+    out = _stream_dir(spark, "stream_ingest_trip_files", folder, tables.LINES_TABLE)
+    return stream_ingest.ingest_trip_files(spark, folder, out, f"{tables.LINES_TABLE}.parquet")

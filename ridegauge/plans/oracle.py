@@ -522,6 +522,19 @@ UNION ALL SELECT 'companies_below', company, 'a', trips FROM co WHERE trips < 50
 UNION ALL SELECT chart, key, 'a', va FROM lined
 UNION ALL SELECT chart, key, 'b', vb FROM lined"""
 
+# -- streams: after every file has landed they equal their batch versions ----------------
+
+STREAM_TRIPS_BY_HOUR_SQL = _with() + """SELECT CAST(hour(pickup_ts) AS INT) AS hour, count(*) AS trips
+FROM trips WHERE source = 'a' AND pickup_ts IS NOT NULL GROUP BY ALL"""
+
+STREAM_DURATION_HISTOGRAM_SQL = _with(_DUR_HIST) + "SELECT bracket, trips FROM dh WHERE source = 'b'"
+
+STREAM_COMPANY_COUNTS_SQL = TRIPS_BY_COMPANY_SQL
+
+INCREMENTAL_CITY_REPORT_SQL = CAB_CITY_REPORT_SQL
+
+STREAM_INGEST_TRIP_FILES_SQL = INGEST_TRIP_FILES_SQL
+
 # Every job with a reference statement, by job name.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value

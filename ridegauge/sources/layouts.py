@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ridegauge.functions import parsing
 
@@ -167,3 +168,17 @@ GREEN_LAYOUT = Layout(
 )
 
 LAYOUTS = {"a": CAB_LAYOUT, "b": GREEN_LAYOUT}
+
+
+def text_schema(fields, extra: tuple[str, ...] = ("src_file",)) -> StructType:
+    """All-text schema of a layout's records, as stored exports carry them."""
+    return StructType([StructField(f, StringType()) for f in list(fields) + list(extra)])
+
+
+CAB_SCHEMA = text_schema(CAB_FIELDS)
+GREEN_SCHEMA = text_schema(GREEN_FIELDS)
+LINES_SCHEMA = StructType([
+    StructField("src_file", StringType()),
+    StructField("line_no", LongType()),
+    StructField("line", StringType()),
+])
