@@ -129,10 +129,14 @@ def clock12_to_24(time_text: Column | str) -> Column:
     return F.when(t.rlike(CLOCK12_RE), F.format_string("%02d:%s:%s", hour, p[1], p[2]))
 
 
-def _epoch_seconds(ts: Column) -> Column:
-    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("SECOND", epoch, ts)
+def wall_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp's wall clock.
+
+    ``unix_timestamp`` reads a TIMESTAMP_NTZ value as written, with no time
+    zone, unlike ``timestamp_diff``, which moves values that fall in a
+    daylight-saving gap of the session time zone.
+    """
+    return F.unix_timestamp(_col(ts)).cast("bigint")
 
 
 def seconds_of_day(ts: Column | str) -> Column:
@@ -141,7 +145,7 @@ def seconds_of_day(ts: Column | str) -> Column:
     Written with one reference to ``ts`` so a large parse expression is not
     repeated in the generated code.
     """
-    return F.pmod(_epoch_seconds(_col(ts)), F.lit(86400)).cast("bigint")
+    return F.pmod(wall_seconds(ts), F.lit(86400)).cast("bigint")
 
 
 def clock_diff_seconds(start: Column | str, end: Column | str) -> Column:
@@ -151,7 +155,7 @@ def clock_diff_seconds(start: Column | str, end: Column | str) -> Column:
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end on the zone-less wall clock."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")
+    return wall_seconds(end) - wall_seconds(start)
 
 
 def day_label(month: Column | str, day: Column | str) -> Column:
