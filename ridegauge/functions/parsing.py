@@ -36,7 +36,12 @@ MDY12_RE = (
     r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (?:AM|PM)\z"
 )
 # The time-of-day part of layout B text on its own.
-CLOCK12_RE = r"\A(?:0?[1-9]|1[0-2]):[0-9]{2}:[0-9]{2} (?:AM|PM)\z"
+CLOCK12_RE = r"\A(0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
+SECONDS_RE = r"\A([0-9]+)\z"
+
+# The rules below avoid wrapping repeated work in CASE branches, so Spark can
+# evaluate a shared part of an expression once per row (common subexpression
+# elimination) instead of once per use.
 
 
 def _col(c: Column | str) -> Column:
@@ -50,34 +55,54 @@ def is_digits(c: Column | str) -> Column:
 
 def parse_seconds(c: Column | str) -> Column:
     """Unsigned digit text as BIGINT; anything else, or overflow, is NULL."""
-    c = _col(c)
-    return F.when(is_digits(c), c.try_cast("bigint")).cast("bigint")
+    return F.regexp_extract(_col(c), SECONDS_RE, 1).try_cast("bigint")
 
 
 def parse_miles(c: Column | str) -> Column:
     """Decimal number text as DOUBLE (nan and inf included); else NULL.
 
     ``try_cast`` alone would also accept forms such as ``1d`` or ``0x1p3``
-    and reject ``-nan``, so the text is checked against NUMBER_RE first and
-    only the matched core is cast.
+    and reject ``-nan``, so only the core matched by NUMBER_RE is cast.
     """
-    c = _col(c)
-    core = F.regexp_extract(c, NUMBER_RE, 1)
-    value = F.when(core.rlike(NAN_RE), F.lit(float("nan"))).otherwise(
-        core.try_cast("double")
-    )
-    return F.when(c.rlike(NUMBER_RE), value).cast("double")
+    core = F.regexp_extract(_col(c), NUMBER_RE, 1)
+    return F.when(core.rlike(NAN_RE), F.lit(float("nan"))).otherwise(
+        core.try_cast("double")).cast("double")
+
+
+def _tokens(c: Column, form_re: str, separators: str) -> Column:
+    """Space-separated parts of text matching ``form_re``; NULL otherwise.
+
+    The separators are first turned into spaces, so the split is on a single
+    plain character and needs no regular expression per row.
+    """
+    spaced = F.translate(c, separators, " " * len(separators))
+    return F.when(c.rlike(form_re), F.split(spaced, " "))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Days in a month of the proleptic Gregorian calendar (month 1-12)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    other = 30 + (month + F.when(month >= 8, 1).otherwise(0)) % 2
+    return F.when(month == 2, 28 + leap.cast("int")).otherwise(other)
+
+
+def timestamp_from_parts(y: Column, m: Column, d: Column, h: Column, mi: Column,
+                         s: Column) -> Column:
+    """TIMESTAMP_NTZ from wall-clock parts; NULL unless they name a real time.
+
+    The calendar check is plain arithmetic, so only valid parts reach
+    ``make_timestamp_ntz`` and no row pays for error handling.
+    """
+    valid = (m.between(1, 12) & (d >= 1) & (d <= days_in_month(y, m))
+             & h.between(0, 23) & mi.between(0, 59) & s.between(0, 59))
+    return F.when(valid, F.make_timestamp_ntz(y, m, d, h, mi, s))
 
 
 def parse_ymd24(c: Column | str) -> Column:
     """``yyyy-M-d H:mm:ss`` text as TIMESTAMP_NTZ; impossible dates are NULL."""
-    c = _col(c)
-    p = F.split(c, "[- :]")
-    ts = F.try_make_timestamp_ntz(
-        p[0].cast("int"), p[1].cast("int"), p[2].cast("int"),
-        p[3].cast("int"), p[4].cast("int"), p[5].cast("int"),
-    )
-    return F.when(c.rlike(YMD24_RE), ts)
+    t = _tokens(_col(c), YMD24_RE, "-:")
+    y, m, d, h, mi, s = [t[i].cast("int") for i in range(6)]
+    return timestamp_from_parts(y, m, d, h, mi, s)
 
 
 def _hour24(hour12: Column, meridiem: Column) -> Column:
@@ -90,13 +115,9 @@ def parse_mdy12(c: Column | str) -> Column:
 
     12 AM is hour 0 and 12 PM is hour 12; an hour outside 1-12 is invalid.
     """
-    c = _col(c)
-    p = F.split(c, "[/ :]")
-    ts = F.try_make_timestamp_ntz(
-        p[2].cast("int"), p[0].cast("int"), p[1].cast("int"),
-        _hour24(p[3].cast("int"), p[6]), p[4].cast("int"), p[5].cast("int"),
-    )
-    return F.when(c.rlike(MDY12_RE), ts)
+    t = _tokens(_col(c), MDY12_RE, "/:")
+    m, d, y, h12, mi, s = [t[i].cast("int") for i in range(6)]
+    return timestamp_from_parts(y, m, d, _hour24(h12, t[6]), mi, s)
 
 
 TIMESTAMP_PARSERS = {"ymd24": parse_ymd24, "mdy12": parse_mdy12}
@@ -117,16 +138,17 @@ def clock12_text(c: Column | str) -> Column:
 def clock12_hour(time_text: Column | str) -> Column:
     """Hour 0-23 of ``h:mm:ss AM|PM`` text; the date is not looked at."""
     t = _col(time_text)
-    p = F.split(t, "[: ]")
-    return F.when(t.rlike(CLOCK12_RE), _hour24(p[0].cast("int"), p[3])).cast("int")
+    hour12 = F.regexp_extract(t, CLOCK12_RE, 1).try_cast("int")
+    return _hour24(hour12, F.regexp_extract(t, CLOCK12_RE, 4)).cast("int")
 
 
 def clock12_to_24(time_text: Column | str) -> Column:
     """``h:mm:ss AM|PM`` rewritten as ``HH:mm:ss``; NULL when not such text."""
     t = _col(time_text)
-    p = F.split(t, "[: ]")
-    hour = _hour24(p[0].cast("int"), p[3])
-    return F.when(t.rlike(CLOCK12_RE), F.format_string("%02d:%s:%s", hour, p[1], p[2]))
+    hour = clock12_hour(t)
+    text = F.format_string("%02d:%s:%s", hour, F.regexp_extract(t, CLOCK12_RE, 2),
+                           F.regexp_extract(t, CLOCK12_RE, 3))
+    return F.when(hour.isNotNull(), text)
 
 
 def wall_seconds(ts: Column | str) -> Column:

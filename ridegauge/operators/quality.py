@@ -76,13 +76,17 @@ def clock_mode_losses(green: DataFrame) -> DataFrame:
     """Layout-B trips whose date-blind duration differs from elapsed time.
 
     ``dropped`` trips get a negative clock duration and leave the duration
-    histogram; ``shortened`` trips (over a day) are counted too short.
+    histogram; ``shortened`` trips (over a day) are counted too short. The
+    two durations differ exactly when pickup and drop-off fall on different
+    dates (elapsed minus clock is 86400 times the day difference), so the
+    filter compares dates and stays small wherever Catalyst places it.
     """
-    clock = GREEN_LAYOUT.with_duration("clock").trip_seconds()
-    elapsed = GREEN_LAYOUT.with_duration("elapsed").trip_seconds()
-    t = green.select("pickup_time", "dropoff_time",
-                     clock.alias("clock_seconds"), elapsed.alias("elapsed_seconds"))
-    t = t.where(F.col("clock_seconds").isNotNull() & F.col("elapsed_seconds").isNotNull()
-                & (F.col("clock_seconds") != F.col("elapsed_seconds")))
-    return t.withColumn(
+    pickup = GREEN_LAYOUT.pickup_ts()
+    dropoff = GREEN_LAYOUT.dropoff_ts()
+    t = green.select("pickup_time", "dropoff_time", pickup.alias("p"), dropoff.alias("d"))
+    t = t.where(F.col("p").cast("date") != F.col("d").cast("date"))
+    clock = parsing.clock_diff_seconds("p", "d")
+    out = t.select("pickup_time", "dropoff_time", clock.alias("clock_seconds"),
+                   parsing.elapsed_seconds("p", "d").alias("elapsed_seconds"))
+    return out.withColumn(
         "kind", F.when(F.col("clock_seconds") < 0, "dropped").otherwise("shortened"))

@@ -47,10 +47,16 @@ def excluding(counts: DataFrame, column: str, exclude: Iterable) -> DataFrame:
 
 
 def compare_shares(histogram: DataFrame, exclude: Iterable, sources: Sequence[str] = ("a", "b")) -> DataFrame:
-    """Percent of each source's trips per bracket, after dropping ``exclude``."""
-    kept = excluding(histogram, "bracket", exclude)
-    shares = share_of_total(kept)
-    return side_by_side(shares, "bracket", "pct", sources, prefix="pct_", fill=0.0)
+    """Percent of each source's trips per bracket, after dropping ``exclude``.
+
+    Excluded brackets are dropped after the share window rather than before,
+    so the filter stays on the aggregated rows instead of being pushed down
+    into the scan, where it would re-evaluate the bracket of every trip.
+    """
+    kept = ~F.col("bracket").isin(list(exclude)) if exclude else F.lit(True)
+    total = F.sum(F.when(kept, F.col("trips"))).over(Window.partitionBy("source"))
+    shares = histogram.withColumn("pct", F.col("trips").cast("double") * 100.0 / total)
+    return side_by_side(shares.where(kept), "bracket", "pct", sources, prefix="pct_", fill=0.0)
 
 
 def compare_counts(counts: DataFrame, key: str, sources: Sequence[str] = ("a", "b")) -> DataFrame:
