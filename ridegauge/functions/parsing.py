@@ -7,7 +7,8 @@ NULL; the row itself is never dropped here.
 
 Timestamps are built with ``try_make_timestamp_ntz`` from the parts of the
 text, so the wall clock is kept exactly as written whatever the session time
-zone is (a pickup at 02:30 on a daylight-saving change day stays 02:30).
+zone is (a pickup at 02:30 on a daylight-saving change day stays 02:30), and
+impossible dates and times give NULL.
 """
 
 from __future__ import annotations
@@ -29,19 +30,25 @@ NUMBER_RE = (
 NAN_RE = r"(?i)\A[+-]?nan\z"
 
 # Layout A time text: year-month-day hour:minute:second, 24-hour clock.
-YMD24_RE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"
+YMD24_RE = (
+    r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
+)
 # Layout B time text: month/day/year hour:minute:second AM or PM, 12-hour
 # clock with hours 1 to 12.
 MDY12_RE = (
-    r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (?:AM|PM)\z"
+    r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9])"
+    r" (AM|PM)\z"
 )
 # The time-of-day part of layout B text on its own.
 CLOCK12_RE = r"\A(0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 SECONDS_RE = r"\A([0-9]+)\z"
 
-# The rules below avoid wrapping repeated work in CASE branches, so Spark can
-# evaluate a shared part of an expression once per row (common subexpression
-# elimination) instead of once per use.
+# Catalyst inlines a column expression wherever it is used, and copies it
+# again into pushed-down filters, so a rule that read a large intermediate
+# value several times would repeat its work for every read. The timestamp
+# rules therefore validate the text with one regular expression, split it
+# once, and bind the parts with ``_let`` so each part is read from the same
+# array instead of re-splitting the text.
 
 
 def _col(c: Column | str) -> Column:
@@ -69,45 +76,43 @@ def parse_miles(c: Column | str) -> Column:
         core.try_cast("double")).cast("double")
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    A one-element ``transform`` binds ``value`` to a lambda variable, so
+    ``body`` may refer to it many times without Catalyst copying the
+    expression that computes it.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def _tokens(c: Column, form_re: str, separators: str) -> Column:
     """Space-separated parts of text matching ``form_re``; NULL otherwise.
 
     The separators are first turned into spaces, so the split is on a single
-    plain character and needs no regular expression per row.
+    plain character. Text that matches ``form_re`` always has all its parts,
+    so reading them by position is safe.
     """
     spaced = F.translate(c, separators, " " * len(separators))
     return F.when(c.rlike(form_re), F.split(spaced, " "))
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Days in a month of the proleptic Gregorian calendar (month 1-12)."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    other = 30 + (month + F.when(month >= 8, 1).otherwise(0)) % 2
-    return F.when(month == 2, 28 + leap.cast("int")).otherwise(other)
-
-
-def timestamp_from_parts(y: Column, m: Column, d: Column, h: Column, mi: Column,
-                         s: Column) -> Column:
-    """TIMESTAMP_NTZ from wall-clock parts; NULL unless they name a real time.
-
-    The calendar check is plain arithmetic, so only valid parts reach
-    ``make_timestamp_ntz`` and no row pays for error handling.
-    """
-    valid = (m.between(1, 12) & (d >= 1) & (d <= days_in_month(y, m))
-             & h.between(0, 23) & mi.between(0, 59) & s.between(0, 59))
-    return F.when(valid, F.make_timestamp_ntz(y, m, d, h, mi, s))
+def _hour24(hour12: Column, meridiem: Column) -> Column:
+    """Hour 0-23 from a 12-hour clock hour (1-12, already checked) and AM/PM."""
+    return (hour12 % 12) + F.when(meridiem == "PM", 12).otherwise(0)
 
 
 def parse_ymd24(c: Column | str) -> Column:
-    """``yyyy-M-d H:mm:ss`` text as TIMESTAMP_NTZ; impossible dates are NULL."""
-    t = _tokens(_col(c), YMD24_RE, "-:")
-    y, m, d, h, mi, s = [t[i].cast("int") for i in range(6)]
-    return timestamp_from_parts(y, m, d, h, mi, s)
-
+    """``yyyy-M-d H:mm:ss`` text as TIMESTAMP_NTZ; impossible dates are NULL.
 
-def _hour24(hour12: Column, meridiem: Column) -> Column:
-    """Hour 0-23 from a 12-hour clock hour (1-12, already checked) and AM/PM."""
-    return (hour12 % 12) + F.when(meridiem == "PM", 12).otherwise(0)
+    ``try_make_timestamp_ntz`` checks the calendar (30 February, month 13,
+    hour 25 give NULL) and keeps the wall clock as written, whatever the
+    session time zone.
+    """
+    def build(t: Column) -> Column:
+        y, m, d, h, mi, s = [t[i].cast("int") for i in range(6)]
+        return F.try_make_timestamp_ntz(y, m, d, h, mi, s)
+    return _let(_tokens(_col(c), YMD24_RE, "-:"), build)
 
 
 def parse_mdy12(c: Column | str) -> Column:
@@ -115,9 +120,10 @@ def parse_mdy12(c: Column | str) -> Column:
 
     12 AM is hour 0 and 12 PM is hour 12; an hour outside 1-12 is invalid.
     """
-    t = _tokens(_col(c), MDY12_RE, "/:")
-    m, d, y, h12, mi, s = [t[i].cast("int") for i in range(6)]
-    return timestamp_from_parts(y, m, d, _hour24(h12, t[6]), mi, s)
+    def build(t: Column) -> Column:
+        m, d, y, h12, mi, s = [t[i].cast("int") for i in range(6)]
+        return F.try_make_timestamp_ntz(y, m, d, _hour24(h12, t[6]), mi, s)
+    return _let(_tokens(_col(c), MDY12_RE, "/:"), build)
 
 
 TIMESTAMP_PARSERS = {"ymd24": parse_ymd24, "mdy12": parse_mdy12}

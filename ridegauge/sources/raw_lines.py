@@ -99,13 +99,27 @@ def classify(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> D
     return t.withColumn("reason", reason)
 
 
+FIELDS = "_fields"
+
+
+def with_fields(df: DataFrame, clean: str = "clean") -> DataFrame:
+    """``df`` with the decoded field array of its ``clean`` line as ``_fields``.
+
+    The array is its own projection, and every later read of a field takes
+    it from there. Catalyst keeps such a projection when its value is read
+    more than once and is not cheap, so a line is decoded once however many
+    fields are read from it.
+    """
+    return df.withColumn(FIELDS, decode_fields(F.col(clean)))
+
+
 def decode_csv_lines(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """Decoded fields of every non-empty, well-formed line, headers included."""
     c = classify(lines, layouts)
     c = c.where((F.col("clean") != "") & F.col("clean").rlike(WELL_FORMED_RE))
-    fields = decode_fields(F.col("clean"))
-    return c.select("src_file", "line_no", fields.alias("fields"),
-                    F.size(fields).cast("int").alias("n_fields"))
+    fields = F.col(FIELDS)
+    return with_fields(c).select("src_file", "line_no", fields.alias("fields"),
+                                 F.size(fields).cast("int").alias("n_fields"))
 
 
 def header_lines(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
@@ -123,8 +137,8 @@ def rejected_lines(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS
 def records(classified: DataFrame, layout: Layout) -> DataFrame:
     """Record lines of one layout as text columns named by the layout."""
     c = classified.where((F.col("source") == layout.source) & F.col("reason").isNull())
-    fields = decode_fields(F.col("clean"))
-    return c.select("src_file", "line_no", *[
+    fields = F.col(FIELDS)
+    return with_fields(c).select("src_file", "line_no", *[
         F.get(fields, i).alias(name) for i, name in enumerate(layout.fields)
     ])
 
@@ -148,10 +162,10 @@ def scan_green_files(lines: DataFrame) -> DataFrame:
 def _typed_columns(layouts: Sequence[Layout]) -> list[tuple[str, Column]]:
     """Typed trip columns of a classified line, each a CASE over its layout.
 
-    A line is decoded once (``fields``); every layout reads its fields by
-    position from that array.
+    A line is decoded once (the ``_fields`` column of ``with_fields``); every
+    layout reads its fields by position from that array.
     """
-    fields = decode_fields(F.col("clean"))
+    fields = F.col(FIELDS)
     per_layout = {
         lay.source: lay.typed_columns(lambda name, lay=lay: F.get(fields, lay.fields.index(name)))
         for lay in layouts
@@ -173,7 +187,7 @@ def typed_records(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS)
     """
     classified = classify(lines, layouts).where(
         F.col("source").isNotNull() & F.col("reason").isNull())
-    return classified.select("src_file", "line_no", "source",
+    return with_fields(classified).select("src_file", "line_no", "source",
                              *[c.alias(n) for n, c in _typed_columns(layouts)])
 
 
@@ -187,7 +201,9 @@ def triage(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> Dat
     """
     classified = classify(lines, layouts).where(F.col("source").isNotNull())
     is_record = F.col("reason").isNull()
-    return classified.select(
+    decoded = classified.withColumn(
+        FIELDS, F.when(is_record, decode_fields(F.col("clean"))))
+    return decoded.select(
         "src_file", "line_no", "source",
         *[F.when(is_record, c).alias(n) for n, c in _typed_columns(layouts)],
         F.when(~is_record, F.col("line")).alias("line"),
