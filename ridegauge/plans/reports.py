@@ -194,13 +194,14 @@ def comparison_report(trips: DataFrame, threshold: int = 50000,
     """The six comparison charts as one long table (chart, key, source, value).
 
     One grouping-sets pass over both sources gives the company, month, hour
-    and bracket counts. Company thresholds filter layout-A company counts;
+    and bracket counts. Company thresholds filter layout-A company counts
+    (a company with exactly ``threshold`` trips is in neither chart);
     monthly and hourly counts are lined up by key with 0 for a missing
     source; bracket shares are percentages over the brackets left after the
-    exclusions.
+    exclusions. The first of ``sources`` is the one with company codes.
     """
     counts = metric_counts(trips, ["duration", "distance", "company", "hour", "month"])
-    c = counts.where(~((F.col("metric") == "company") & (F.col("source") != "a")))
+    c = counts.where(~((F.col("metric") == "company") & (F.col("source") != sources[0])))
     chart_key = (F.when(F.col("metric") == "company", F.col("text_key"))
                  .when(F.col("metric") == "hour",
                        F.when(F.col("num_key") == 0, F.lit(24)).otherwise(F.col("num_key")).cast("string"))
@@ -212,20 +213,26 @@ def comparison_report(trips: DataFrame, threshold: int = 50000,
     total = F.sum("trips").over(Window.partitionBy("source", "metric"))
     value = F.when(is_share, F.col("trips").cast("double") * 100.0 / total).otherwise(
         F.col("trips").cast("double"))
-    keyed = c.select("source", "metric", chart_key.alias("key"), value.alias("value"), "trips")
-    # Company charts keep their own rows; the other charts are lined up by key
-    # across sources with 0 for a source that has no trips there.
-    companies = keyed.where(F.col("metric") == "company")
-    above = companies.where(F.col("trips") > threshold).select(
-        F.lit("companies_above").alias("chart"), "key", "source", "value")
-    below = companies.where(F.col("trips") < threshold).select(
-        F.lit("companies_below").alias("chart"), "key", "source", "value")
-    lined = shares.side_by_side(keyed.where(F.col("metric") != "company"),
-                                key=["metric", "key"], value="value", sources=sources,
+    keyed = c.select("source", "metric", chart_key.alias("key"), value.alias("value"))
+    # One row per chart key with one value column per source (0 where a source
+    # has no trips there); company rows exist for layout A only, where the
+    # value is the trip count that the thresholds compare.
+    lined = shares.side_by_side(keyed, key=["metric", "key"], value="value", sources=sources,
                                 prefix="v_", fill=0.0)
+    trips_a = F.col(f"v_{sources[0]}")
+    company_chart = (F.when(trips_a > threshold, F.lit("companies_above"))
+                     .when(trips_a < threshold, F.lit("companies_below")))
     chart = (F.when(F.col("metric") == "month", "monthly").when(F.col("metric") == "hour", "hourly")
              .when(F.col("metric") == "duration", "duration_share").otherwise("distance_share"))
-    per_source = F.array(*[
-        F.struct(F.lit(s).alias("source"), F.col(f"v_{s}").alias("value")) for s in sources])
-    long = lined.select(chart.alias("chart"), "key", F.inline(per_source))
-    return above.unionByName(below).unionByName(long)
+    is_company = F.col("metric") == "company"
+    candidates = [F.when(is_company & company_chart.isNotNull(),
+                         F.struct(company_chart.alias("chart"), F.col("key"),
+                                  F.lit(sources[0]).alias("source"), trips_a.alias("value")))]
+    candidates += [
+        F.when(~is_company, F.struct(chart.alias("chart"), F.col("key"), F.lit(s).alias("source"),
+                                     F.col(f"v_{s}").alias("value")))
+        for s in sources
+    ]
+    # Each aggregated row becomes its chart rows through one generator, so the
+    # counts are read once for all six charts.
+    return lined.select(F.inline(F.filter(F.array(*candidates), lambda x: x.isNotNull())))
