@@ -6,8 +6,9 @@ import os
 
 import helpers
 from ridegauge.operators import metrics, normalize
+from ridegauge.plans import ingest as batch_ingest
 from ridegauge.plans import reports
-from ridegauge.sources import tables
+from ridegauge.sources import raw_lines, tables
 from ridegauge.streaming import counts, ingest
 
 
@@ -86,5 +87,6 @@ def test_streaming_ingest_exactly_once(spark, sf001, tmp_dir):
     publish(staged[2], landing, 2)
     ingest.ingest_trip_files(spark, landing, out, max_files_per_trigger=1)
     got = ingest.ingest_trip_files(spark, landing, out)
-    from ridegauge.sources import raw_lines
     assert helpers.spark_rows(got) == helpers.spark_rows(raw_lines.typed_records(lines))
+    quarantine = batch_ingest.read_quarantine(spark, out)
+    assert helpers.spark_rows(quarantine) == helpers.spark_rows(raw_lines.rejected_lines(lines))
