@@ -81,6 +81,18 @@ def company_monthly_counts(trips: DataFrame) -> DataFrame:
     return count_by_key(t, "company", F.month("pickup_ts").cast("int").alias("month"))
 
 
+def company_hourly_counts(trips: DataFrame) -> DataFrame:
+    """Trips per digit company code and pickup hour, every day pooled."""
+    t = trips.where(parsing.is_digits("company") & F.col("pickup_ts").isNotNull())
+    return count_by_key(t, "company", F.hour("pickup_ts").cast("int").alias("hour"))
+
+
+def trips_by_weekday(trips: DataFrame) -> DataFrame:
+    """Trips per source and pickup day of the week, 1 (Monday) to 7 (Sunday)."""
+    t = trips.where(F.col("pickup_ts").isNotNull())
+    return count_by_key(t, "source", (F.weekday("pickup_ts") + 1).cast("int").alias("weekday"))
+
+
 def distinct_companies(cab: DataFrame) -> DataFrame:
     """Every distinct non-NULL company value, junk included."""
     return cab.select("company").where(F.col("company").isNotNull()).distinct()

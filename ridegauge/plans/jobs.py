@@ -184,6 +184,16 @@ def company_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.company_monthly_counts(_cab_trips(spark, folder))
 
 
+def company_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout-A trips per digit company code and pickup hour: each company's day curve."""
+    return metrics.company_hourly_counts(_cab_trips(spark, folder))
+
+
+def trips_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per source and pickup day of the week (1 Monday to 7 Sunday)."""
+    return metrics.trips_by_weekday(_trips(spark, folder))
+
+
 def histogram_total(spark: SparkSession, folder: str) -> DataFrame:
     """Trips counted by each source's duration and distance histograms."""
     return metrics.histogram_total(_trips(spark, folder))

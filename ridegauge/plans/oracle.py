@@ -225,6 +225,12 @@ TRIPS_BY_DAY_SQL = _with(_DAYS) + "SELECT * FROM dy"
 COMPANY_MONTHLY_COUNTS_SQL = _with() + f"""SELECT company, CAST(month(pickup_ts) AS INT) AS month,
   count(*) AS trips FROM cab_t WHERE {_DIGITS} AND pickup_ts IS NOT NULL GROUP BY ALL"""
 
+COMPANY_HOURLY_COUNTS_SQL = _with() + f"""SELECT company, CAST(hour(pickup_ts) AS INT) AS hour,
+  count(*) AS trips FROM cab_t WHERE {_DIGITS} AND pickup_ts IS NOT NULL GROUP BY ALL"""
+
+TRIPS_BY_WEEKDAY_SQL = _with() + """SELECT source, CAST(isodow(pickup_ts) AS INT) AS weekday, count(*) AS trips
+FROM trips WHERE pickup_ts IS NOT NULL GROUP BY ALL"""
+
 HISTOGRAM_TOTAL_SQL = _with() + """SELECT s.source, 'duration' AS histogram,
   (SELECT count(*) FROM trips t WHERE t.source = s.source AND t.trip_seconds >= 0) AS total
 FROM (VALUES ('a'), ('b')) s(source)

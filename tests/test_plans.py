@@ -46,7 +46,7 @@ def test_time_key_totals_agree(spark, sf001):
     trips = jobs._trips(spark, sf001)
     with_pickup = {r.source: r.with_pickup for r in metrics.non_empty_counts(trips).collect()}
     for table in (metrics.trips_by_hour(trips), metrics.trips_by_month(trips),
-                  metrics.trips_by_day(trips)):
+                  metrics.trips_by_day(trips), metrics.trips_by_weekday(trips)):
         totals = {r.source: r.t for r in table.groupBy("source").agg(F.sum("trips").alias("t")).collect()}
         assert totals == with_pickup
 
