@@ -9,6 +9,8 @@ computed together in one pass and never collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,48 +28,63 @@ def count_by_key(df: DataFrame, *keys: Column | str, name: str = "trips") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def count_present(df: DataFrame, *keys: Column | str, name: str = "trips") -> DataFrame:
+    """Rows per key, counting only rows whose keys are all present (not NULL).
+
+    Rows with a missing key fall into groups that count 0 and are dropped
+    after the aggregate, rather than being filtered out before it. A filter
+    on a derived key would be pushed below the projection that derives it,
+    so every row would parse its text twice: once to filter, once to group.
+    """
+    named = df.select(*keys)
+    cols = named.columns
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    counts = named.groupBy(*cols).agg(F.count(F.when(present, 1)).alias(name))
+    return counts.where(F.col(name) > 0)
+
+
 def trip_count(trips: DataFrame) -> DataFrame:
     """Records per source, whatever their field values."""
     return count_by_key(trips, "source")
 
 
+def _digit_company() -> Column:
+    """The company value when it is made only of digits, else NULL."""
+    return F.when(parsing.is_digits("company"), F.col("company")).alias("company")
+
+
 def duration_histogram(trips: DataFrame) -> DataFrame:
     """Trips per source and duration bracket; NULL or negative seconds left out."""
-    t = trips.where(F.col("trip_seconds") >= 0)
-    return count_by_key(
-        t, "source", buckets.duration_bucket("trip_seconds").cast("int").alias("bracket"))
+    secs = F.col("trip_seconds")
+    bracket = F.when(secs >= 0, buckets.duration_bucket(secs)).cast("int")
+    return count_present(trips, "source", bracket.alias("bracket"))
 
 
 def distance_histogram(trips: DataFrame, preset: str = "project") -> DataFrame:
     """Trips per source and distance bracket; NULL distances left out."""
-    t = trips.where(F.col("trip_miles").isNotNull())
-    return count_by_key(
-        t, "source", buckets.distance_bucket("trip_miles", preset).alias("bracket"))
+    return count_present(
+        trips, "source", buckets.distance_bucket("trip_miles", preset).alias("bracket"))
 
 
 def trips_by_company(trips: DataFrame) -> DataFrame:
     """Trips per company value made only of digits, compared as written."""
-    t = trips.where(parsing.is_digits("company"))
-    return count_by_key(t, "company")
+    return count_present(trips, _digit_company())
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
     """Trips per source and pickup hour, every day pooled."""
-    t = trips.where(F.col("pickup_ts").isNotNull())
-    return count_by_key(t, "source", F.hour("pickup_ts").cast("int").alias("hour"))
+    return count_present(trips, "source", F.hour("pickup_ts").cast("int").alias("hour"))
 
 
 def trips_by_month(trips: DataFrame) -> DataFrame:
     """Trips per source and pickup month, years pooled."""
-    t = trips.where(F.col("pickup_ts").isNotNull())
-    return count_by_key(t, "source", F.month("pickup_ts").cast("int").alias("month"))
+    return count_present(trips, "source", F.month("pickup_ts").cast("int").alias("month"))
 
 
 def trips_by_day(trips: DataFrame) -> DataFrame:
     """Trips per source and calendar day (month, day), years pooled."""
-    t = trips.where(F.col("pickup_ts").isNotNull())
-    counts = count_by_key(
-        t, "source",
+    counts = count_present(
+        trips, "source",
         F.month("pickup_ts").cast("int").alias("month"),
         F.dayofmonth("pickup_ts").cast("int").alias("day"),
     )
@@ -77,20 +94,18 @@ def trips_by_day(trips: DataFrame) -> DataFrame:
 
 def company_monthly_counts(trips: DataFrame) -> DataFrame:
     """Trips per digit company code and pickup month."""
-    t = trips.where(parsing.is_digits("company") & F.col("pickup_ts").isNotNull())
-    return count_by_key(t, "company", F.month("pickup_ts").cast("int").alias("month"))
+    return count_present(trips, _digit_company(), F.month("pickup_ts").cast("int").alias("month"))
 
 
 def company_hourly_counts(trips: DataFrame) -> DataFrame:
     """Trips per digit company code and pickup hour, every day pooled."""
-    t = trips.where(parsing.is_digits("company") & F.col("pickup_ts").isNotNull())
-    return count_by_key(t, "company", F.hour("pickup_ts").cast("int").alias("hour"))
+    return count_present(trips, _digit_company(), F.hour("pickup_ts").cast("int").alias("hour"))
 
 
 def trips_by_weekday(trips: DataFrame) -> DataFrame:
     """Trips per source and pickup day of the week, 1 (Monday) to 7 (Sunday)."""
-    t = trips.where(F.col("pickup_ts").isNotNull())
-    return count_by_key(t, "source", (F.weekday("pickup_ts") + 1).cast("int").alias("weekday"))
+    weekday = (F.weekday("pickup_ts") + 1).cast("int")
+    return count_present(trips, "source", weekday.alias("weekday"))
 
 
 def distinct_companies(cab: DataFrame) -> DataFrame:
