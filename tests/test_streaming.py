@@ -7,7 +7,7 @@ import os
 import helpers
 from ridegauge.operators import metrics, normalize
 from ridegauge.plans import ingest as batch_ingest
-from ridegauge.plans import reports
+from ridegauge.plans import jobs, reports
 from ridegauge.sources import raw_lines, tables
 from ridegauge.streaming import counts, ingest
 
@@ -90,3 +90,21 @@ def test_streaming_ingest_exactly_once(spark, sf001, tmp_dir):
     assert helpers.spark_rows(got) == helpers.spark_rows(raw_lines.typed_records(lines))
     quarantine = batch_ingest.read_quarantine(spark, out)
     assert helpers.spark_rows(quarantine) == helpers.spark_rows(raw_lines.rejected_lines(lines))
+
+
+def test_stream_jobs_on_odd_rows_equal_batch_and_rerun(spark, data_root):
+    # Tables with NULLs in every column, repeated rows and repeated keys.
+    odd = os.path.join(data_root, "odd")
+    pairs = [
+        (jobs.stream_trips_by_hour,
+         lambda: jobs.trips_by_hour(spark, odd).where("source = 'a'").drop("source")),
+        (jobs.stream_duration_histogram,
+         lambda: jobs.duration_histogram(spark, odd).where("source = 'b'").drop("source")),
+        (jobs.stream_company_counts, lambda: jobs.trips_by_company(spark, odd)),
+        (jobs.incremental_city_report, lambda: jobs.cab_city_report(spark, odd)),
+        (jobs.stream_ingest_trip_files, lambda: jobs.ingest_trip_files(spark, odd)),
+    ]
+    for stream_job, batch in pairs:
+        want = helpers.spark_rows(batch())
+        assert helpers.spark_rows(stream_job(spark, odd)) == want, stream_job.__name__
+        assert helpers.spark_rows(stream_job(spark, odd)) == want, stream_job.__name__
