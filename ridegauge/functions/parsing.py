@@ -5,8 +5,8 @@ into a typed column with built-in expressions only, so they stay inside
 whole-stage code generation. A value that does not follow its rule becomes
 NULL; the row itself is never dropped here.
 
-Timestamps are built with ``try_make_timestamp_ntz`` from the parts of the
-text, so the wall clock is kept exactly as written whatever the session time
+Timestamps are cast to zone-less values once a pattern has accepted the text,
+so the wall clock is kept exactly as written whatever the session time
 zone is (a pickup at 02:30 on a daylight-saving change day stays 02:30), and
 impossible dates and times give NULL.
 """
@@ -43,13 +43,6 @@ MDY12_RE = (
 CLOCK12_RE = r"\A(0?[1-9]|1[0-2]):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 SECONDS_RE = r"\A([0-9]+)\z"
 
-# Catalyst inlines a column expression wherever it is used, and copies it
-# again into pushed-down filters, so a rule that read a large intermediate
-# value several times would repeat its work for every read. The timestamp
-# rules therefore validate the text with one regular expression, split it
-# once, and bind the parts with ``_let`` so each part is read from the same
-# array instead of re-splitting the text.
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -76,27 +69,6 @@ def parse_miles(c: Column | str) -> Column:
         core.try_cast("double")).cast("double")
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once per row.
-
-    A one-element ``transform`` binds ``value`` to a lambda variable, so
-    ``body`` may refer to it many times without Catalyst copying the
-    expression that computes it.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
-def _tokens(c: Column, form_re: str, separators: str) -> Column:
-    """Space-separated parts of text matching ``form_re``; NULL otherwise.
-
-    The separators are first turned into spaces, so the split is on a single
-    plain character. Text that matches ``form_re`` always has all its parts,
-    so reading them by position is safe.
-    """
-    spaced = F.translate(c, separators, " " * len(separators))
-    return F.when(c.rlike(form_re), F.split(spaced, " "))
-
-
 def _hour24(hour12: Column, meridiem: Column) -> Column:
     """Hour 0-23 from a 12-hour clock hour (1-12, already checked) and AM/PM."""
     return (hour12 % 12) + F.when(meridiem == "PM", 12).otherwise(0)
@@ -105,14 +77,11 @@ def _hour24(hour12: Column, meridiem: Column) -> Column:
 def parse_ymd24(c: Column | str) -> Column:
     """``yyyy-M-d H:mm:ss`` text as TIMESTAMP_NTZ; impossible dates are NULL.
 
-    ``try_make_timestamp_ntz`` checks the calendar (30 February, month 13,
-    hour 25 give NULL) and keeps the wall clock as written, whatever the
-    session time zone.
+    The cast checks the calendar (30 February, month 13, hour 25 give NULL)
+    and keeps the wall clock as written, whatever the session time zone.
     """
-    def build(t: Column) -> Column:
-        y, m, d, h, mi, s = [t[i].cast("int") for i in range(6)]
-        return F.try_make_timestamp_ntz(y, m, d, h, mi, s)
-    return _let(_tokens(_col(c), YMD24_RE, "-:"), build)
+    c = _col(c)
+    return F.when(c.rlike(YMD24_RE), c.try_cast("timestamp_ntz"))
 
 
 def parse_mdy12(c: Column | str) -> Column:
@@ -120,10 +89,10 @@ def parse_mdy12(c: Column | str) -> Column:
 
     12 AM is hour 0 and 12 PM is hour 12; an hour outside 1-12 is invalid.
     """
-    def build(t: Column) -> Column:
-        m, d, y, h12, mi, s = [t[i].cast("int") for i in range(6)]
-        return F.try_make_timestamp_ntz(y, m, d, _hour24(h12, t[6]), mi, s)
-    return _let(_tokens(_col(c), MDY12_RE, "/:"), build)
+    c = _col(c)
+    by_clock = F.regexp_replace(c, MDY12_RE, "$3-$1-$2 $4:$5:$6").try_cast("timestamp_ntz")
+    hours = F.when(c.endswith("PM"), 12).otherwise(0) - F.when(c.contains(" 12:"), 12).otherwise(0)
+    return F.when(c.rlike(MDY12_RE), by_clock + F.make_dt_interval(F.lit(0), hours))
 
 
 TIMESTAMP_PARSERS = {"ymd24": parse_ymd24, "mdy12": parse_mdy12}

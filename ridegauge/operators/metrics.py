@@ -9,6 +9,7 @@ computed together in one pass and never collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +44,18 @@ def count_present(df: DataFrame, *keys: Column | str, name: str = "trips") -> Da
     return counts.where(F.col(name) > 0)
 
 
+SOURCES = ("a", "b")
+
+
+def every_source(summary: DataFrame, counts: Sequence[str], sources: Sequence[str] = SOURCES) -> DataFrame:
+    """One row for each of ``sources``; where ``summary`` has none, ``counts`` are 0 and means are NULL."""
+    listed = summary.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sources))).alias("source"))
+    return listed.join(summary, "source", "left").fillna(0, list(counts)).select(summary.columns)
+
+
 def trip_count(trips: DataFrame) -> DataFrame:
     """Records per source, whatever their field values."""
-    return count_by_key(trips, "source")
+    return every_source(count_by_key(trips, "source"), ["trips"])
 
 
 def _digit_company() -> Column:
@@ -138,11 +148,12 @@ def approx_distinct_companies(cab: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def non_empty_counts(trips: DataFrame) -> DataFrame:
     """Rows, rows with a company and rows with a usable pickup, per source."""
-    return trips.groupBy("source").agg(
+    counts = trips.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("company").alias("with_company"),
         F.count("pickup_ts").alias("with_pickup"),
     )
+    return every_source(counts, ["rows", "with_company", "with_pickup"])
 
 
 def _mean_parts() -> list[Column]:
@@ -166,7 +177,7 @@ def trip_averages(trips: DataFrame, days: int = 366) -> DataFrame:
     records; mph is avg_miles * 3600 / avg_seconds, a ratio of means;
     per_day_floor is records over ``days``, rounded down.
     """
-    m = trips.groupBy("source").agg(*_mean_parts())
+    m = every_source(trips.groupBy("source").agg(*_mean_parts()), ["records", "n_seconds", "n_miles"])
     return m.select(
         "source", "records", "avg_seconds", "avg_miles",
         F.try_divide(F.coalesce("sum_miles", F.lit(0.0)), F.col("records")).alias("miles_per_record"),
@@ -178,25 +189,26 @@ def trip_averages(trips: DataFrame, days: int = 366) -> DataFrame:
 def avg_duration(trips: DataFrame) -> DataFrame:
     """Mean of durations >= 0 per source, with the number averaged."""
     secs = F.when(F.col("trip_seconds") >= 0, F.col("trip_seconds"))
-    return trips.groupBy("source").agg(F.avg(secs).alias("avg_seconds"),
-                                       F.count(secs).alias("n"))
+    means = trips.groupBy("source").agg(F.avg(secs).alias("avg_seconds"), F.count(secs).alias("n"))
+    return every_source(means, ["n"])
 
 
 def avg_distance(trips: DataFrame) -> DataFrame:
     """Mean of finite distances per source, with the number averaged."""
     miles = finite_miles()
-    return trips.groupBy("source").agg(F.avg(miles).alias("avg_miles"),
-                                       F.count(miles).alias("n"))
+    means = trips.groupBy("source").agg(F.avg(miles).alias("avg_miles"), F.count(miles).alias("n"))
+    return every_source(means, ["n"])
 
 
 def avg_distance_per_record(trips: DataFrame) -> DataFrame:
     """Sum of finite distances over the number of all records, per source."""
     miles = finite_miles()
-    return trips.groupBy("source").agg(
+    means = trips.groupBy("source").agg(
         F.try_divide(F.coalesce(F.sum(miles), F.lit(0.0)), F.count(F.lit(1)))
         .alias("miles_per_record"),
         F.count(F.lit(1)).alias("records"),
     )
+    return every_source(means, ["records"])
 
 
 def avg_speed(trips: DataFrame) -> DataFrame:
@@ -206,14 +218,15 @@ def avg_speed(trips: DataFrame) -> DataFrame:
 
 def avg_trips_per_day(trips: DataFrame, days: int = 366) -> DataFrame:
     """Records over a fixed number of days: floor and exact quotient."""
-    return trips.groupBy("source").agg(F.count(F.lit(1)).alias("records")).select(
+    counts = every_source(trips.groupBy("source").agg(F.count(F.lit(1)).alias("records")), ["records"])
+    return counts.select(
         "source", "records",
         F.floor(F.col("records") / F.lit(days)).cast("bigint").alias("per_day_floor"),
         (F.col("records") / F.lit(days)).cast("double").alias("per_day"),
     )
 
 
-def histogram_total(trips: DataFrame, sources: tuple[str, ...] = ("a", "b")) -> DataFrame:
+def histogram_total(trips: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Trips counted by the duration and distance histograms, per source.
 
     All totals come from one global aggregate, so every listed source gets

@@ -38,14 +38,6 @@ def side_by_side(counts: DataFrame, key: str | Sequence[str], value: str, source
     return counts.groupBy(*keys).agg(*cols)
 
 
-def excluding(counts: DataFrame, column: str, exclude: Iterable) -> DataFrame:
-    """Rows whose ``column`` is not one of ``exclude``."""
-    exclude = list(exclude)
-    if not exclude:
-        return counts
-    return counts.where(~F.col(column).isin(exclude))
-
-
 def compare_shares(histogram: DataFrame, exclude: Iterable, sources: Sequence[str] = ("a", "b")) -> DataFrame:
     """Percent of each source's trips per bracket, after dropping ``exclude``.
 

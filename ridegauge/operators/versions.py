@@ -13,9 +13,8 @@ row per id and task crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 
 def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_file") -> DataFrame:
@@ -27,48 +26,16 @@ def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_
     ])
 
 
-def merge_exports(current: DataFrame | None, incoming: DataFrame,
-                  key: str = "ride_id", order: str = "src_file") -> DataFrame:
-    """Upsert ``incoming`` rows into ``current``: later file wins per key."""
-    rows = incoming if current is None else current.unionByName(incoming)
-    return latest_versions(rows, key, order)
+def apply_exports(incoming: DataFrame, store: str, key: str = "ride_id", order: str = "src_file") -> DataFrame:
+    """Upsert export files into the table stored at ``store`` and return the current rows.
 
-
-class VersionedTable:
-    """A Parquet table under ``root`` that grows by upserts, one version per apply.
-
-    Each apply writes a complete new version under ``root/data/version=N``
-    and then a one-row entry under ``root/log/version=N``; readers take the
-    newest logged version, so a stop in the middle of a write leaves the
-    previous version current. All I/O goes through Spark, so ``root`` may be
-    any shared file system the cluster can write.
+    The table keeps each file's rows in a partition of their own. Applying a
+    file again replaces only that partition, and the current version of a
+    ride is worked out from all of them, so any order or repeat of files gives
+    the same rows. A stop in the middle is mended by applying the file again.
     """
-
-    def __init__(self, spark: SparkSession, root: str, key: str = "ride_id",
-                 order: str = "src_file"):
-        self.spark, self.root, self.key, self.order = spark, root, key, order
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root.rstrip('/')}/{kind}/version={version}"
-
-    def latest_version(self) -> int:
-        """Newest committed version, 0 when nothing was applied yet."""
-        try:
-            log = self.spark.read.parquet(f"{self.root.rstrip('/')}/log")
-        except AnalysisException:
-            return 0
-        v = log.agg(F.max("version")).first()[0]
-        return int(v or 0)
-
-    def current(self) -> DataFrame | None:
-        v = self.latest_version()
-        return self.spark.read.parquet(self._path("data", v)) if v else None
-
-    def apply(self, incoming: DataFrame) -> DataFrame:
-        """Upsert ``incoming`` and return the new current table."""
-        version = self.latest_version() + 1
-        merged = merge_exports(self.current(), incoming, self.key, self.order)
-        merged.write.mode("overwrite").parquet(self._path("data", version))
-        entry = self.spark.range(1).select(F.lit(version).alias("committed"))
-        entry.write.mode("overwrite").parquet(self._path("log", version))
-        return self.spark.read.parquet(self._path("data", version))
+    spark = incoming.sparkSession
+    files = incoming.withColumn("file", F.col(order))
+    (files.repartition("file", F.pmod(F.xxhash64(key), F.lit(8))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(store))
+    return latest_versions(spark.read.schema(incoming.schema).parquet(store).select(incoming.columns), key, order)

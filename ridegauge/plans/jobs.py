@@ -352,8 +352,9 @@ def clock_mode_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_monthly_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Current version of every layout-A ride: the latest file wins."""
-    return versions.latest_versions(_cab(spark, folder))
+    """Current version of every layout-A ride, from a stored table that each monthly file is upserted into."""
+    store = storage.job_dir(spark, "merge_monthly_exports", tables.table_path(folder, tables.CAB_TABLE))
+    return versions.apply_exports(_cab(spark, folder), store)
 
 
 # Raw lines --------------------------------------------------------------------
@@ -418,7 +419,9 @@ def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_city_report(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly-files report over current ride versions only."""
-    merged = versions.latest_versions(_cab(spark, folder))
+    # Spark doesn't leave unread columns out of a version, so only those that the report needs go in.
+    used = _cab(spark, folder).select("ride_id", "start_time", "end_time", "duration_s", "distance_mi", "company", "src_file")
+    merged = versions.latest_versions(used)
     return reports.cab_city_report(normalize.trips(merged, None))
 
 
@@ -431,39 +434,41 @@ def write_city_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams -------------------------------------------------------------------------------
-# Each stream reads the stored table file as its landing folder; progress and
-# results live in a folder named from the input path, so running a job again
-# resumes from its saved progress instead of counting anything twice.
+# Each stream reads the files of a stored table as they are added to it. Progress
+# and results live in a folder named from the table's path and oldest file: a job
+# run again resumes from there, and a table that was replaced is read anew.
 
-def _stream_dir(spark, job, folder, table):
-    return storage.job_dir(spark, job, tables.table_path(folder, table))
+def _stream(spark: SparkSession, job: str, folder: str, table: str) -> tuple[str, str]:
+    """What the stream watches, and its folder for progress and results."""
+    path = tables.table_path(folder, table)
+    return stream_counts.watched(path), storage.job_dir(spark, job, path, stream_counts.oldest_file(spark, path))
 
 
 def stream_trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Layout-A trips per hour, maintained by a stream over the record files."""
-    out = _stream_dir(spark, "stream_trips_by_hour", folder, tables.CAB_TABLE)
-    return stream_counts.trips_by_hour(spark, folder, out, f"{tables.CAB_TABLE}.parquet")
+    watched, out = _stream(spark, "stream_trips_by_hour", folder, tables.CAB_TABLE)
+    return stream_counts.trips_by_hour(spark, watched, out)
 
 
 def stream_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Layout-B trips per duration bracket, maintained by a stream."""
-    out = _stream_dir(spark, "stream_duration_histogram", folder, tables.GREEN_TABLE)
-    return stream_counts.duration_histogram(spark, folder, out, f"{tables.GREEN_TABLE}.parquet")
+    watched, out = _stream(spark, "stream_duration_histogram", folder, tables.GREEN_TABLE)
+    return stream_counts.duration_histogram(spark, watched, out)
 
 
 def stream_company_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Layout-A trips per digit company code, maintained by a stream."""
-    out = _stream_dir(spark, "stream_company_counts", folder, tables.CAB_TABLE)
-    return stream_counts.company_counts(spark, folder, out, f"{tables.CAB_TABLE}.parquet")
+    watched, out = _stream(spark, "stream_company_counts", folder, tables.CAB_TABLE)
+    return stream_counts.company_counts(spark, watched, out)
 
 
 def incremental_city_report(spark: SparkSession, folder: str) -> DataFrame:
     """The layout-A report kept current as record files arrive."""
-    out = _stream_dir(spark, "incremental_city_report", folder, tables.CAB_TABLE)
-    return stream_counts.city_report(spark, folder, out, f"{tables.CAB_TABLE}.parquet")
+    watched, out = _stream(spark, "incremental_city_report", folder, tables.CAB_TABLE)
+    return stream_counts.city_report(spark, watched, out)
 
 
 def stream_ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-line files ingested as they land into the typed table and quarantine."""
-    out = _stream_dir(spark, "stream_ingest_trip_files", folder, tables.LINES_TABLE)
-    return stream_ingest.ingest_trip_files(spark, folder, out, f"{tables.LINES_TABLE}.parquet")
+    watched, out = _stream(spark, "stream_ingest_trip_files", folder, tables.LINES_TABLE)
+    return stream_ingest.ingest_trip_files(spark, watched, out)

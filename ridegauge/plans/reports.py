@@ -93,6 +93,15 @@ def metric_counts(trips: DataFrame, sets: Sequence[str] = tuple(_SETS)) -> DataF
     )
 
 
+def with_every_source(counts: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """``counts`` with a record count for each of ``sources``, 0 for one without records."""
+    none = counts.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, sources))).alias("source"), F.lit("records").alias("metric"), F.lit(0).cast("bigint").alias("trips"))
+    keys = [c for c in counts.columns if c not in ("trips", "sum_miles")]
+    return (counts.unionByName(none, allowMissingColumns=True).groupBy(*keys)
+            .agg(F.sum("trips").alias("trips"), F.sum("sum_miles").alias("sum_miles")))
+
+
 def _row(metric: str | Column, key: Column, rank: Column | None, value: Column) -> Column:
     m = F.lit(metric) if isinstance(metric, str) else metric
     r = rank if rank is not None else F.lit(None).cast("int")
@@ -167,7 +176,7 @@ def city_report(trips: DataFrame, metrics_by_source: dict[str, Sequence[str]] |
     if metrics_by_source is None:
         metrics_by_source = {"a": CAB_METRICS, "b": GREEN_METRICS}
     every = sorted({m for ms in metrics_by_source.values() for m in ms})
-    counts = metric_counts(trips, _sets_for(every))
+    counts = with_every_source(metric_counts(trips, _sets_for(every)), list(metrics_by_source))
     rows = report_from_counts(counts, every, k, days)
     allowed = None
     for src, ms in metrics_by_source.items():

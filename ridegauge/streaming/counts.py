@@ -18,8 +18,10 @@ closes and late records still count.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,18 @@ from ridegauge.plans import reports
 from ridegauge.sources.layouts import CAB_SCHEMA, GREEN_SCHEMA
 
 
+def watched(path: str) -> str:
+    """A pattern that matches ``path`` only. A stream reads one file as well as a folder by a pattern, but only a folder by its path."""
+    head, name = os.path.split(path)
+    return os.path.join(head, f"[{name[0]}]{name[1:]}")
+
+
+def oldest_file(spark: SparkSession, path: str) -> str:
+    """Path, time and size of the file that was written first under ``path``; files added later don't change it."""
+    files = spark.read.format("binaryFile").load(path).select("modificationTime", "path", "length")
+    return str(files.agg(F.min(F.struct("modificationTime", "path", "length")).cast("string")).first()[0])
+
+
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
                    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``landing`` whose names match ``file_glob``, as a stream."""
@@ -49,7 +63,7 @@ def run_complete(spark: SparkSession, result: DataFrame, out_dir: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/current")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out_dir}/current")
         if on_batch is not None:
             on_batch(batch, out_dir)
         batch.unpersist()
@@ -62,12 +76,12 @@ def run_complete(spark: SparkSession, result: DataFrame, out_dir: str,
     query.awaitTermination()
 
 
-def current(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The latest complete result written by ``run_complete``."""
+def current(spark: SparkSession, landing: str, out_dir: str, schema: StructType | str, table: str = "current") -> DataFrame:
+    """The latest complete result written by ``run_complete``; empty while no file has landed."""
     try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/current")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        return spark.read.schema(schema).parquet(f"{out_dir}/{table}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND" or not spark.read.format("binaryFile").load(landing).select("path").isEmpty():
             raise
         return spark.createDataFrame([], schema)
 
@@ -84,7 +98,7 @@ def trips_by_hour(spark: SparkSession, landing: str, out_dir: str, file_glob: st
     t = s.where(pickup.isNotNull())
     result = _count(t, [F.hour(pickup).cast("int").alias("hour")])
     run_complete(spark, result, out_dir)
-    return current(spark, out_dir, result.schema)
+    return current(spark, landing, out_dir, result.schema)
 
 
 def duration_histogram(spark: SparkSession, landing: str, out_dir: str, file_glob: str = "*.parquet",
@@ -94,7 +108,7 @@ def duration_histogram(spark: SparkSession, landing: str, out_dir: str, file_glo
     t = normalize.trips(None, s).where(F.col("trip_seconds") >= 0)
     result = _count(t, [buckets.duration_bucket("trip_seconds").cast("int").alias("bracket")])
     run_complete(spark, result, out_dir)
-    return current(spark, out_dir, result.schema)
+    return current(spark, landing, out_dir, result.schema)
 
 
 def company_counts(spark: SparkSession, landing: str, out_dir: str, file_glob: str = "*.parquet",
@@ -104,40 +118,29 @@ def company_counts(spark: SparkSession, landing: str, out_dir: str, file_glob: s
     t = s.where(parsing.is_digits("company"))
     result = _count(t, [F.col("company")])
     run_complete(spark, result, out_dir)
-    return current(spark, out_dir, result.schema)
+    return current(spark, landing, out_dir, result.schema)
 
 
-REPORT_COUNTS = "current"
 REPORT_TABLE = "report"
 
 
 def city_report(spark: SparkSession, landing: str, out_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = 1, k: int = 5, days: int = 366) -> DataFrame:
+                max_files_per_trigger: int | None = None, k: int = 5, days: int = 366) -> DataFrame:
     """The layout-A city report kept current as monthly files land.
 
     The stream keeps the report's metric counts (one grouping-sets aggregate,
     bounded by the key spaces); after each batch the report rows are derived
-    from the complete counts and stored, so the report is current after every
-    file (one file per batch by default).
+    from the complete counts and stored. A batch takes all files that wait, or
+    ``max_files_per_trigger`` of them.
     """
     s = landing_stream(spark, landing, CAB_SCHEMA, file_glob, max_files_per_trigger)
     counts = reports.metric_counts(normalize.trips(s, None),
                                    reports._sets_for(reports.CAB_METRICS))
 
     def write_report(batch: DataFrame, folder: str) -> None:
-        rows = reports.report_from_counts(batch, reports.CAB_METRICS, k, days)
+        rows = reports.report_from_counts(reports.with_every_source(batch, ["a"]), reports.CAB_METRICS, k, days)
         rows = rows.select("metric", "key", "rank", F.col("value").cast("bigint").alias("value"))
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{REPORT_TABLE}")
+        rows.repartition(1).write.mode("overwrite").parquet(f"{folder}/{REPORT_TABLE}")
 
     run_complete(spark, counts, out_dir, write_report)
-    return read_report(spark, out_dir)
-
-
-def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "metric string, key string, rank int, value bigint"
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/{REPORT_TABLE}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return current(spark, landing, out_dir, "metric string, key string, rank int, value bigint", REPORT_TABLE)

@@ -16,14 +16,13 @@ def test_upsert_order_does_not_matter(spark, sf001, tmp_dir):
     order = files[:]
     random.Random(3).shuffle(order)
     order.append(order[0])  # one file applied twice
-    table = versions.VersionedTable(spark, os.path.join(tmp_dir, "merged"))
-    for name in order[:4] + order[-1:]:
-        table.apply(cab.where(cab.src_file == name))
-    rest = cab.where(cab.src_file.isin(order[4:-1]))
-    merged = table.apply(rest)
-    assert table.latest_version() == 6
+    store = os.path.join(tmp_dir, "merged")
+    for name in order[:3] + order[-1:]:
+        versions.apply_exports(cab.where(cab.src_file == name), store)
+    merged = versions.apply_exports(cab.where(cab.src_file.isin(order[3:-1])), store)
     want = versions.latest_versions(cab)
-    assert helpers.spark_rows(merged.select(*cab.columns)) == helpers.spark_rows(want)
+    assert merged.columns == cab.columns
+    assert helpers.spark_rows(merged) == helpers.spark_rows(want)
     assert merged.count() == cab.select("ride_id").distinct().count()
 
 
