@@ -59,11 +59,14 @@ def branches(messages: DataFrame, most: int = 1) -> DataFrame:
     best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("steps"), "node")
     found = (leaves.withColumn("score", F.expr("total / steps")).withColumn("branch", F.row_number().over(best))
              .where(F.col("branch") <= most).select("tree", "branch", "score", "node", F.col("steps").alias("depth")))
+    found = saved(found)
     for k in range(len(tables) - 2, -1, -1):
         up = tables[k].where("up is not null").select("tree", "node", "up")
         known = messages.select("tree", F.col("node").alias("up"))
         above = found.join(up.join(known, ["tree", "up"], "left_semi"), ["tree", "node"])
-        found = found.unionByName(above.select("tree", "branch", "score", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth")))
+        higher = above.select("tree", "branch", "score", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth"))
+        # Each round reads the last one twice; unsaved, the plan would double every time.
+        found = saved(found.unionByName(higher))
     return found
 
 
