@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridegauge import storage
 from ridegauge.llm import decontamination, length_buckets, quality_classifier, quality_rules, simhash
-from ridegauge.llm.queries import quality_model
+from ridegauge.llm.queries import quality_model, vocabulary
 from ridegauge.sources.tables import read_table
 
 
@@ -46,7 +46,7 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All remaining text in batches of similar length."""
-    return length_buckets.batches(docs)
+    return length_buckets.batches(docs, vocabulary())
 
 
 STAGES = [

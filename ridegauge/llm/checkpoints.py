@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from ridegauge import storage
@@ -13,3 +15,10 @@ def saved(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(storage.shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder as Parquet, which suits long texts: it is compressed and read by column."""
+    path = f"{storage.shared_dir(df.sparkSession)}/ridegauge/rows/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

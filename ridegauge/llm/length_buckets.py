@@ -8,9 +8,16 @@ Batches are then filled inside each bucket up to a budget of tokens.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridegauge.llm.checkpoints import stored
+from ridegauge.llm.token_counts import compiled, shared_vocabulary
 
 #: Texts of a bucket that are put into batches together; only the last batch of each such share may have room left.
 SHARE_ROWS = 10_000
@@ -44,33 +51,44 @@ def boundaries(counts: np.ndarray, buckets: int) -> list[int]:
     return ends[::-1]
 
 
-def pieces(docs: DataFrame, max_length: int) -> DataFrame:
-    """``doc_id``, ``piece`` (from 0), ``text`` and ``n_tokens``: texts cut after every ``max_length`` words.
+def pieces(docs: DataFrame, tokenizer_file: str, max_length: int) -> DataFrame:
+    """``doc_id``, ``piece`` (from 0), ``text`` and ``n_tokens``: texts cut so that none has more than ``max_length`` tokens.
 
     The pieces of a text add up to it, white space included. Empty texts and nulls are one empty piece.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    cut = F.regexp_extract_all(text, F.lit(rf"(?:\s*+\S++\s*+){{1,{max_length}}}+|\s++"), F.lit(0))
-    words = F.size(F.array_remove(F.split("text", r"\s+"), ""))
-    return (docs.select("doc_id", F.posexplode_outer(cut).alias("piece", "text"))
-            .select("doc_id", F.coalesce("piece", F.lit(0)).alias("piece"), F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("n_tokens", words))
+    vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_file)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = compiled(vocabulary.value)
+        for batch in batches:
+            found = [(row, piece, text, n) for row, whole in enumerate(batch["text"].to_pylist())
+                     for piece, (text, n) in enumerate(transducer.cut(whole, max_length))]
+            if found:
+                row, piece, text, n = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(text, pa.string()), pa.array(n, pa.int32())],
+                    ["doc_id", "piece", "text", "n_tokens"])
+
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    schema = StructType([texts.schema["doc_id"]]).add("piece", "integer").add("text", "string").add("n_tokens", "integer")
+    return texts.mapInArrow(cut, schema)
 
 
 def _bucket(length: Column, ends: list[int]) -> Column:
     return F.coalesce(*[F.when(length <= end, F.lit(end)) for end in ends], F.lit(0))
 
 
-def batches(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536, max_length: int = 2_048) -> DataFrame:
+def batches(docs: DataFrame, tokenizer_file: str, buckets: int = 16, batch_tokens: int = 65_536,
+            max_length: int = 2_048) -> DataFrame:
     """Every piece of every text with its bucket and batch.
 
-    Tokens are words here, parted by white space. Returns ``batch`` (bucket, share and number,
-    joined by dashes), ``slot`` (place in the batch, from 0), ``padded_to``, ``doc_id``,
+    Tokens are those of the byte-level BPE vocabulary in ``tokenizer_file``, a JSON file that the
+    driver can read. Returns ``batch`` (bucket, share and number, joined by dashes), ``slot`` (place in the batch, from 0), ``padded_to``, ``doc_id``,
     ``piece``, ``n_tokens`` and ``text``. A batch takes at most ``batch_tokens`` padded
     tokens, or one text if the bucket is longer than that. Rows that repeat a document are
     batched each. Empty texts take one token. An empty table gives no rows.
     """
-    rows = pieces(docs, max_length)
+    rows = stored(pieces(docs, tokenizer_file, max_length))
     length = F.greatest("n_tokens", F.lit(1))
     counts = np.zeros(max_length + 1, np.int64)
     for row in rows.groupBy(length.alias("length")).count().collect():

@@ -20,6 +20,11 @@ URL_RULES = (("org/", True), ("example.org/es/", False), ("example.org/en/1", Fa
 TOKEN_LIMIT = 1024
 
 
+def vocabulary() -> str:
+    """The file byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
@@ -34,7 +39,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, cut to the context length, in batches with little padding."""
-    return length_buckets.batches(read_table(spark, folder, "documents"))
+    return length_buckets.batches(read_table(spark, folder, "documents"), vocabulary())
 
 
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +78,7 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, for the vocabulary byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-    counted = token_counts.token_count(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), F.col("text"))
+    counted = token_counts.token_count(spark, vocabulary(), F.col("text"))
     docs = read_table(spark, folder, "documents").select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"), counted.alias("n_tokens"))
     return docs.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -24,10 +24,13 @@ import json
 import re
 import sys
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,10 +175,83 @@ class Transducer(dict):
             maps = [self.joined(a, b) for a, b in zip(maps[::2], maps[1::2])] + odd
         return self.closed(maps[0].head) + maps[0].tokens + self.closed(maps[0].tail or "")
 
+    def _parts(self, text: str) -> list[str]:
+        """The pieces and special strings of a text in their order."""
+        parts, at = [], 0
+        for special in self._special.finditer(text) if self._special else ():
+            parts += [*PIECES.findall(text, at, special.start()), special[0]]
+            at = special.end()
+        return parts + PIECES.findall(text, at)
+
+    def _split(self, piece: str, most: int) -> Iterator[str]:
+        """A long piece in parts that each take as many characters as ``most`` tokens hold."""
+        at = 0
+        while at < len(piece):
+            size = 4 * most
+            while (counts := self.read(piece[at:at + size].encode("utf-8", "surrogatepass")))[-1] <= most and at + size < len(piece):
+                size *= 2
+            ends = accumulate(len(c.encode("utf-8", "surrogatepass")) for c in piece[at:at + size])
+            length = max(i for i, end in enumerate(ends, 1) if counts[end] <= most)
+            yield piece[at:at + length]
+            at += length
+
+    def _cut(self, text: str, most: int) -> Iterator[tuple[str, int]]:
+        count = lambda parts: [1 if p in self.special else self[p] for p in parts] if self.special else list(map(self.__getitem__, parts))
+        parts = self._parts(text)
+        counts = count(parts)
+        if sum(counts) <= most:
+            yield text, sum(counts)
+            return
+        split = max(counts) > most
+        if split:
+            parts = [p for part, n in zip(parts, counts) for p in (self._split(part, most) if n > most else [part])]
+            counts = count(parts)
+        upto, at = [0, *accumulate(counts)], 0
+        while at < len(parts):
+            end = bisect_right(upto, upto[at] + most) - 1
+            n = upto[end] - upto[at]
+            # White space at the end of a text, and the rest of a split piece, may be encoded in another way than inside it.
+            if split or parts[end - 1].isspace():
+                while (n := self.closed("".join(parts[at:end]))) > most:
+                    end -= 1
+            yield "".join(parts[at:end]), n
+            at = end
+
+    def cut(self, text: str | None, most: int, chunk: int = CHUNK) -> Iterator[tuple[str, int]]:
+        """Texts of at most ``most`` tokens that add up to the given one, each with its token count.
+
+        Words stay whole unless one alone has more tokens. A character can take four tokens,
+        so ``most`` must be at least 4. An empty text or a null is one empty text.
+        """
+        if most < 4:
+            raise ValueError("texts can't be cut to fewer than 4 tokens")
+        text, at, size = text or "", 0, chunk
+        while at + size < len(text):
+            *done, _ = self._cut(text[at:at + size], most)
+            yield from done
+            at += sum(len(t) for t, _ in done)
+            size = chunk if done else 2 * size
+        yield from self._cut(text[at:], most)
+
 
 _compiled: dict[int, Transducer] = {}
 
 
+def compiled(tokenizer_json: str) -> Transducer:
+    """The vocabulary's transducer, which this process keeps until another one is asked for."""
+    key = hash(tokenizer_json)
+    if key not in _compiled:
+        _compiled.clear()
+        _compiled[key] = Transducer(tokenizer_json)
+    return _compiled[key]
+
+
+def shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
+    """The text of a vocabulary file that the driver can read, sent to the executors once."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
 def token_count(spark: SparkSession, tokenizer_file: str, text: Column) -> Column:
     """The number of tokens of every whole text; 0 for empty texts and nulls.
 
@@ -183,16 +259,12 @@ def token_count(spark: SparkSession, tokenizer_file: str, text: Column) -> Colum
     read; its few megabytes are sent to the executors once. No begin or end tokens are
     counted, and a special string inside a text is one token.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = spark.sparkContext.broadcast(f.read())
+    spec = shared_vocabulary(spark, tokenizer_file)
 
     @F.pandas_udf("bigint")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        key = hash(spec.value)
-        if key not in _compiled:
-            _compiled.clear()
-            _compiled[key] = Transducer(spec.value)
+        transducer = compiled(spec.value)
         for texts in batches:
-            yield pd.Series([_compiled[key].count(t) for t in texts], dtype="int64")
+            yield pd.Series([transducer.count(t) for t in texts], dtype="int64")
 
     return counted(text.cast("string"))

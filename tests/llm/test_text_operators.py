@@ -186,11 +186,14 @@ def test_length_boundaries_are_optimal():
 
 
 def test_batches_hold_all_text_within_the_budget(spark):
-    got = length_buckets.batches(rows.documents(spark), buckets=5, batch_tokens=200, max_length=50).collect()
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    got = length_buckets.batches(rows.documents(spark), path, buckets=5, batch_tokens=200, max_length=50).collect()
     texts = defaultdict(list)
     for r in got:
         texts[r.doc_id].append((r.piece, r.text))
-        assert r.n_tokens == len(re.findall(r"[^ \t-\r]+", r.text)) <= r.padded_to
+        assert r.n_tokens == len(library.encode(r.text, add_special_tokens=False).ids) <= r.padded_to <= 50
     for i, text in rows.texts():
         if i not in (None, 3):
             assert "".join(t for _, t in sorted(texts[i])) == (text or "")
@@ -199,6 +202,20 @@ def test_batches_hold_all_text_within_the_budget(spark):
     assert len({(r.batch, r.slot) for r in got}) == len(got)
 
 
+def test_cut_texts_have_exact_counts_and_add_up():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        transducer = token_counts.Transducer(f.read())
+    odd = ["qzx" * 900, "a\n\n\nb  \n c\t\td " * 40, "=" * 700 + "'s" * 50, "日本語のテキスト🙂" * 60, "x <|endoftext|>y" * 30, " " * 900 + "b", "", None]
+    for text in odd + [t for _, t in rows.texts() if len(t or "") < 10_000]:
+        for most, chunk in ((4, 1 << 18), (7, 64), (50, 1 << 18), (50, 300)):
+            cut = list(transducer.cut(text, most, chunk))
+            assert "".join(t for t, _ in cut) == (text or "")
+            assert all(n == len(library.encode(t, add_special_tokens=False).ids) <= most for t, n in cut)
+
+
 def test_token_counts_equal_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -219,6 +236,6 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     items = spark.createDataFrame([], "item_id int, text string")
     model = quality_rules.gram_weights(docs, quality_rules.trusted_documents(labels), buckets=64)
-    for result in (simhash.near_duplicates(docs), quality_rules.judged(docs, model), length_buckets.batches(docs),
+    for result in (simhash.near_duplicates(docs), quality_rules.judged(docs, model), length_buckets.batches(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
                    license_scan.license_scan(docs), decontamination.contamination(docs, items)):
         assert result.count() == 0
