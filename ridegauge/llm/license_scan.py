@@ -72,24 +72,30 @@ def _templates(spark: SparkSession, phrases: Sequence[tuple[str, str]], template
 
 
 def _spans(docs: DataFrame, templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``doc_id``, template columns, ``start`` and ``found`` (share of the runs) of every verified span."""
+    """``row``, ``doc_id``, ``n_words``, template columns, ``start`` and ``found`` (share of the runs) of every verified span.
+
+    Each row of ``docs`` has a ``row`` number of its own, and at least one row here, maybe without a ``found``.
+    """
     runs = F.posexplode_outer(F.array(*[F.expr(_runs(n)) for n in sizes])).alias("size_at", "runs")
-    placed = (_with_hashes(docs).select("doc_id", runs)
-              .select("doc_id", "size_at", F.posexplode_outer("runs").alias("place", "hash")))
+    source = ["row", "doc_id", "n_words"]
+    placed = (_with_hashes(docs.withColumn("row", F.monotonically_increasing_id()))
+              .select("row", "doc_id", F.size("words").cast("bigint").alias("n_words"), runs)
+              .select(*source, "size_at", F.posexplode_outer("runs").alias("place", "hash")))
     run = F.element_at(F.array(*map(F.lit, sizes)), F.col("size_at") + 1)
-    votes = (placed.join(templates, (placed["hash"] == templates["hash"]) & (run == templates["run"]))
-             .groupBy("doc_id", "template", "label", "phrase", "length", "n_runs", (F.col("place") - F.col("offset")).alias("diagonal"))
+    # The first place of a row stays without a match too, so that no second read of the documents has to add the row.
+    votes = (placed.join(F.broadcast(templates), (placed["hash"] == templates["hash"]) & (run == templates["run"]), "left")
+             .where("template is not null or size_at = 0 and coalesce(place, 0) = 0")
+             .groupBy(*source, "template", "label", "phrase", "length", "n_runs", (F.col("place") - F.col("offset")).alias("diagonal"))
              .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")))
-    exact = votes.where("phrase and votes = n_runs").select(
-        "doc_id", "label", "phrase", F.col("diagonal").alias("start"), F.lit(1.0).alias("found"))
-    key = "partition by doc_id, template order by diagonal, first"
-    merged = (votes.where("not phrase").withColumn("new", F.expr(f"coalesce(diagonal - lag(diagonal) over ({key}) > {NEAR}, true)"))
+    key = "partition by row, template order by diagonal, first"
+    merged = (votes.withColumn("new", F.expr(f"coalesce(phrase or diagonal - lag(diagonal) over ({key}) > {NEAR}, true)"))
               .withColumn("span", F.expr(f"sum(int(new)) over ({key})"))
-              .groupBy("doc_id", "template", "label", "phrase", "length", "n_runs", "span")
+              .groupBy(*source, "template", "label", "phrase", "length", "n_runs", "span")
               .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last")))
     found = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
-    quoted = merged.where((found >= SHARE) & F.expr(f"last - start <= length + 2 * {NEAR}"))
-    return exact.unionByName(quoted.select("doc_id", "label", "phrase", "start", found.alias("found")))
+    quoted = (found >= SHARE) & F.expr(f"last - start <= length + 2 * {NEAR}")
+    fits = F.when(F.col("phrase"), F.col("votes") == F.col("n_runs")).otherwise(quoted)
+    return merged.select(*source, "label", "phrase", "start", F.when(fits, found).alias("found"))
 
 
 def license_scan(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
@@ -101,21 +107,15 @@ def license_scan(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     ``base_labels`` their labels. ``labels`` has those of the quoted templates too, and
     ``score`` is the largest share of a phrase or template that was found, 0 for none.
     Labels are distinct, sorted and comma-joined. Empty texts and nulls have no words.
-    Rows that repeat a doc_id share the findings of all of them. A null doc_id has none.
+    Each row has the findings of its own text, also if its doc_id is repeated or null.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     listed = _templates(docs.sparkSession, phrases, templates)
     sizes = sorted({min(RUN, len(t.split())) for t, _ in (*phrases, *templates)})
-    base = F.col("phrase")
-    joined = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
-    found = _spans(texts, listed, sizes).groupBy("doc_id").agg(
-        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
-        F.max(F.when(base, F.col("start"))).alias("last_word"), joined(F.when(base, F.col("label"))).alias("base_labels"),
-        joined("label").alias("labels"), F.max("found").alias("score"))
-    counted = texts.select("doc_id", F.size(F.array_remove(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), ""))
-                           .cast("bigint").alias("n_words"))
-    return counted.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("bigint").alias("n_base"),
-        F.col("first_word").cast("bigint").alias("first_word"), F.col("last_word").cast("bigint").alias("last_word"),
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+    there = F.col("found").isNotNull()
+    base = there & F.col("phrase")
+    joined = lambda kind: F.array_join(F.array_sort(F.collect_set(F.when(kind, F.col("label")))), ",")
+    return (_spans(texts, listed, sizes).groupBy("row", "doc_id", "n_words").agg(
+        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("bigint").alias("first_word"),
+        F.max(F.when(base, F.col("start"))).cast("bigint").alias("last_word"), joined(base).alias("base_labels"),
+        joined(there).alias("labels"), F.coalesce(F.max("found"), F.lit(0.0)).alias("score")).drop("row"))

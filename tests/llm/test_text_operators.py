@@ -153,9 +153,9 @@ def test_contamination_matches_every_window(spark):
 def test_license_phrases_and_quoted_templates(spark):
     # A made-up notice that changes a few words of a licence.
     edited = "x " * 20 + license_scan.TEMPLATES[0][0].replace("any person", "any one person") + " y" * 9
-    given = [(i, t) for i, t in {i: t for i, t in rows.texts()}.items() if i is not None] + [(900, edited)]
-    got = {r.doc_id: r for r in license_scan.license_scan(rows.documents(spark, given)).collect()}
-    assert len(got) == len(given)
+    phrase = "CC by, x cc-BY"
+    given = rows.texts() + [(900, edited), (900, edited), (901, phrase), (901, phrase), (901, "all rights"), (901, "x x reserved"), (None, phrase)]
+    expected = Counter()
     for i, text in given:
         words, places, labels = re.findall(ALNUM, lower(text)), [], set()
         for phrase, label in license_scan.PHRASES:
@@ -163,10 +163,11 @@ def test_license_phrases_and_quoted_templates(spark):
             at = [k for k in range(len(words)) if words[k:k + len(p)] == p]
             places += at
             labels |= {label} if at else set()
-        r = got[i]
-        assert (r.n_words, r.n_base, r.base_labels) == (len(words), len(places), ",".join(sorted(labels))), i
-        assert (r.first_word, r.last_word) == ((min(places), max(places)) if places else (None, None))
-    assert got[900].labels == "mit" and 0.6 <= got[900].score <= 1
+        expected[i, len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels))] += 1
+    got = license_scan.license_scan(rows.documents(spark, given)).collect()
+    assert Counter(tuple(r[:6]) for r in got) == expected
+    quoted = [r for r in got if r.doc_id == 900]
+    assert len(quoted) == 2 and all(r.labels == "mit" and 0.6 <= r.score <= 1 for r in quoted)
 
 
 def test_length_boundaries_are_optimal():
