@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ridegauge import storage
 from ridegauge.llm import decontamination, length_buckets, quality_classifier, quality_rules, simhash
+from ridegauge.llm.checkpoints import stored
 from ridegauge.llm.queries import quality_model, vocabulary
 from ridegauge.sources.tables import read_table
 
@@ -32,10 +33,18 @@ def quality_classifier_stage(spark: SparkSession, docs: DataFrame, folder: str)
     return docs.where(quality_classifier.score(model, F.col("text")) >= 0.5)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc`` with a ``row`` number of its own, stored so that every read sees the same numbers."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id. Rows without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), "row").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    chosen = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(chosen.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

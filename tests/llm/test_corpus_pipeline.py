@@ -6,7 +6,9 @@ import os
 import sys
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+sys.path.insert(0, os.path.dirname(__file__))
 import corpus_pipeline
+import rows
 
 
 def test_stages_keep_columns_and_filter(spark, sf001):
@@ -19,3 +21,10 @@ def test_stages_keep_columns_and_filter(spark, sf001):
         docs = kept
     batched = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert batched.select("doc_id").distinct().count() == docs.count()
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = ("".join(f"{word}{i} " for i in range(40)) for word in ("river", "stone", "light", "rain"))
+    given = [(5, a), (5, a), (3, a), (None, a), (None, b), (None, b), (7, c), (7, d), (6, d)]
+    kept = corpus_pipeline.near_dedup_stage(spark, rows.documents(spark, given), "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 3), (b, None), (c, 7), (d, 6)])
