@@ -48,9 +48,10 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any benchmark passage."""
-    found = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents without any benchmark passage, whether or not they have an id."""
+    rows = _numbered(docs)
+    found = decontamination.contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

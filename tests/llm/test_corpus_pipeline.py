@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections import Counter
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 sys.path.insert(0, os.path.dirname(__file__))
@@ -28,3 +29,11 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     given = [(5, a), (5, a), (3, a), (None, a), (None, b), (None, b), (7, c), (7, d), (6, d)]
     kept = corpus_pipeline.near_dedup_stage(spark, rows.documents(spark, given), "")
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 3), (b, None), (c, 7), (d, 6)])
+
+
+def test_benchmark_passages_are_removed_whatever_the_ids(spark, tmp_dir):
+    passage, other = (" ".join(f"{word}{i}" for i in range(20)) for word in ("river", "stone"))
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    given = [(None, f"x {passage} y"), (None, other), (4, passage), (4, other), (5, None)]
+    kept = corpus_pipeline.decontamination_stage(spark, rows.documents(spark, given), tmp_dir)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, other), (4, other), (5, None)])
