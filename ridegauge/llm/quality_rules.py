@@ -60,10 +60,9 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", F.expr(_COVERED)))
 
 
-def trusted_documents(labels: DataFrame, most: int = 20_000) -> DataFrame:
-    """``doc_id`` of documents labelled as good, at most ``most``: the first in the order of a hash of their id."""
-    return (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """``doc_id`` of all documents labelled as good, each once."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 @dataclass(frozen=True)
@@ -78,11 +77,11 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, gr
                  prior: float = 10.0) -> GramWeights:
     """Weights of the n-grams of ``gram_words`` words from counts over all of ``docs``.
 
-    ``trusted`` must be bounded, as ``trusted_documents`` is. Each bucket starts with ``prior``
+    ``trusted`` has each ``doc_id`` once, as ``trusted_documents`` does. Each bucket starts with ``prior``
     n-grams seen and expected, so rare ones weigh little and a corpus without trusted documents
     has weights of 0.
     """
-    flagged = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    flagged = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
     grams = F.explode_outer(F.expr(_runs("hashes", gram_words)))
     counts = (_with_words(flagged).select("row.trusted", grams.alias("gram"))
               .groupBy(F.expr(f"cast(pmod(gram, {buckets}) as int)").alias("bucket"))

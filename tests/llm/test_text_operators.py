@@ -104,6 +104,11 @@ def test_word_statistics(spark):
     assert quality_rules.judged(docs, two).count() == len(table)
 
 
+def test_all_good_labels_are_trusted(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "int(id % 10 > 0) as quality")
+    assert quality_rules.trusted_documents(labels.union(labels)).count() == 27_000
+
+
 def test_gram_weights_without_trusted_documents_are_zero(spark):
     docs = rows.documents(spark)
     none = quality_rules.trusted_documents(spark.createDataFrame([], "doc_id bigint, quality int"))
