@@ -13,6 +13,8 @@ impossible dates and times give NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,9 +100,55 @@ def parse_mdy12(c: Column | str) -> Column:
 TIMESTAMP_PARSERS = {"ymd24": parse_ymd24, "mdy12": parse_mdy12}
 
 
+#: What each letter group of a time pattern stands for, and the digits or letters it takes.
+PATTERN_PARTS = {
+    "yyyy": ("year", "[0-9]{4}"), "MM": ("month", "[0-9]{2}"), "M": ("month", "[0-9]{1,2}"),
+    "dd": ("day", "[0-9]{2}"), "d": ("day", "[0-9]{1,2}"), "HH": ("hour", "[0-9]{2}"), "H": ("hour", "[0-9]{1,2}"),
+    "hh": ("hour12", "0[1-9]|1[0-2]"), "h": ("hour12", "0?[1-9]|1[0-2]"),
+    "mm": ("minute", "[0-5][0-9]"), "ss": ("second", "[0-5][0-9]"), "a": ("half", "AM|PM"),
+}
+
+
+def _pattern(pattern: str) -> tuple[str, dict[str, int]]:
+    """The regular expression of a time pattern, and the group that holds each part."""
+    pieces = re.split("(" + "|".join(PATTERN_PARTS) + ")", pattern)
+    parts = [PATTERN_PARTS[p] for p in pieces[1::2]]
+    groups = {name: i for i, (name, _) in enumerate(parts, 1)}
+    clock = {"hour"} if "hour" in groups else {"hour12", "half"}
+    if len(groups) != len(parts) or set(groups) != {"year", "month", "day", "minute", "second"} | clock:
+        raise ValueError(f"time pattern {pattern!r} must hold each part of a date and time once")
+    texts = [re.escape(p) for p in pieces[::2]]
+    return r"\A" + "".join(t + f"({g})" for t, (_, g) in zip(texts, parts)) + texts[-1] + r"\z", groups
+
+
+def parse_by_pattern(c: Column | str, pattern: str) -> Column:
+    """Time text written as ``pattern``, such as ``dd.MM.yyyy HH:mm:ss``, as TIMESTAMP_NTZ; other text is NULL.
+
+    The letters are ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d``, ``HH`` or ``H`` (0 to 23), ``hh`` or
+    ``h`` (1 to 12, with ``a`` for AM or PM), ``mm`` and ``ss``. Impossible dates are NULL.
+    """
+    c = _col(c)
+    regex, at = _pattern(pattern)
+    hour = at.get("hour") or at["hour12"]
+    iso = F.regexp_replace(c, regex, "${}-${}-${} ${}:${}:${}".format(
+        at["year"], at["month"], at["day"], hour, at["minute"], at["second"]))
+    time = F.when(c.rlike(regex), iso.try_cast("timestamp_ntz"))
+    if "half" not in at:
+        return time
+    hour12 = F.regexp_extract(c, regex, hour).try_cast("int")
+    shift = _hour24(hour12, F.regexp_extract(c, regex, at["half"])) - hour12
+    return time + F.make_dt_interval(F.lit(0), shift)
+
+
+def check_time_form(form: str) -> None:
+    """Raise ValueError unless ``parse_timestamp`` can read the form."""
+    if form not in TIMESTAMP_PARSERS:
+        _pattern(form)
+
+
 def parse_timestamp(c: Column | str, form: str) -> Column:
-    """Parse time text by its form name: ``ymd24`` or ``mdy12``."""
-    return TIMESTAMP_PARSERS[form](c)
+    """Parse time text by its form: ``ymd24``, ``mdy12`` or a pattern (see ``parse_by_pattern``)."""
+    return TIMESTAMP_PARSERS[form](c) if form in TIMESTAMP_PARSERS else parse_by_pattern(c, form)
 
 
 def clock12_text(c: Column | str) -> Column:

@@ -4,7 +4,8 @@ Every frequency table is ``groupBy(keys).count()``: Spark plans a partial
 aggregate before the shuffle, so a hot key (one company can hold a large
 share of all trips) is combined on each executor and the shuffle carries at
 most one row per key and task. Means and counts are single ``agg`` calls,
-computed together in one pass and never collected.
+computed together in one pass and never collected. Summaries have a row for
+each source in the trips; ``sources`` adds rows for those without any trips.
 """
 
 from __future__ import annotations
@@ -18,10 +19,15 @@ from pyspark.sql import functions as F
 from ridegauge.functions import buckets, parsing
 
 
+def finite(number: Column | str) -> Column:
+    """``number`` when it is finite, else NULL."""
+    n = F.col(number) if isinstance(number, str) else number
+    return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
+
+
 def finite_miles() -> Column:
     """trip_miles when it is a finite number, else NULL."""
-    m = F.col("trip_miles")
-    return F.when(~F.isnan(m) & (F.abs(m) != F.lit(float("inf"))), m)
+    return finite("trip_miles")
 
 
 def count_by_key(df: DataFrame, *keys: Column | str, name: str = "trips") -> DataFrame:
@@ -47,15 +53,17 @@ def count_present(df: DataFrame, *keys: Column | str, name: str = "trips") -> Da
 SOURCES = ("a", "b")
 
 
-def every_source(summary: DataFrame, counts: Sequence[str], sources: Sequence[str] = SOURCES) -> DataFrame:
-    """One row for each of ``sources``; where ``summary`` has none, ``counts`` are 0 and means are NULL."""
+def every_source(summary: DataFrame, counts: Sequence[str], sources: Sequence[str]) -> DataFrame:
+    """``summary`` and a row for each of ``sources`` that it lacks, whose ``counts`` are 0 and means NULL."""
+    if not sources:
+        return summary
     listed = summary.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sources))).alias("source"))
-    return listed.join(summary, "source", "left").fillna(0, list(counts)).select(summary.columns)
+    return listed.join(summary, "source", "full").fillna(0, list(counts)).select(summary.columns)
 
 
-def trip_count(trips: DataFrame) -> DataFrame:
+def trip_count(trips: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Records per source, whatever their field values."""
-    return every_source(count_by_key(trips, "source"), ["trips"])
+    return every_source(count_by_key(trips, "source"), ["trips"], sources)
 
 
 def _digit_company() -> Column:
@@ -146,14 +154,14 @@ def approx_distinct_companies(cab: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def non_empty_counts(trips: DataFrame) -> DataFrame:
+def non_empty_counts(trips: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Rows, rows with a company and rows with a usable pickup, per source."""
     counts = trips.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("company").alias("with_company"),
         F.count("pickup_ts").alias("with_pickup"),
     )
-    return every_source(counts, ["rows", "with_company", "with_pickup"])
+    return every_source(counts, ["rows", "with_company", "with_pickup"], sources)
 
 
 def _mean_parts() -> list[Column]:
@@ -169,7 +177,7 @@ def _mean_parts() -> list[Column]:
     ]
 
 
-def trip_averages(trips: DataFrame, days: int = 366) -> DataFrame:
+def trip_averages(trips: DataFrame, days: int = 366, sources: Sequence[str] = ()) -> DataFrame:
     """One summary row per source, every mean computed in the same pass.
 
     avg_seconds counts durations >= 0 (zeros included); avg_miles counts
@@ -177,7 +185,7 @@ def trip_averages(trips: DataFrame, days: int = 366) -> DataFrame:
     records; mph is avg_miles * 3600 / avg_seconds, a ratio of means;
     per_day_floor is records over ``days``, rounded down.
     """
-    m = every_source(trips.groupBy("source").agg(*_mean_parts()), ["records", "n_seconds", "n_miles"])
+    m = every_source(trips.groupBy("source").agg(*_mean_parts()), ["records", "n_seconds", "n_miles"], sources)
     return m.select(
         "source", "records", "avg_seconds", "avg_miles",
         F.try_divide(F.coalesce("sum_miles", F.lit(0.0)), F.col("records")).alias("miles_per_record"),
@@ -186,21 +194,21 @@ def trip_averages(trips: DataFrame, days: int = 366) -> DataFrame:
     )
 
 
-def avg_duration(trips: DataFrame) -> DataFrame:
+def avg_duration(trips: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Mean of durations >= 0 per source, with the number averaged."""
     secs = F.when(F.col("trip_seconds") >= 0, F.col("trip_seconds"))
     means = trips.groupBy("source").agg(F.avg(secs).alias("avg_seconds"), F.count(secs).alias("n"))
-    return every_source(means, ["n"])
+    return every_source(means, ["n"], sources)
 
 
-def avg_distance(trips: DataFrame) -> DataFrame:
+def avg_distance(trips: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Mean of finite distances per source, with the number averaged."""
     miles = finite_miles()
     means = trips.groupBy("source").agg(F.avg(miles).alias("avg_miles"), F.count(miles).alias("n"))
-    return every_source(means, ["n"])
+    return every_source(means, ["n"], sources)
 
 
-def avg_distance_per_record(trips: DataFrame) -> DataFrame:
+def avg_distance_per_record(trips: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Sum of finite distances over the number of all records, per source."""
     miles = finite_miles()
     means = trips.groupBy("source").agg(
@@ -208,17 +216,39 @@ def avg_distance_per_record(trips: DataFrame) -> DataFrame:
         .alias("miles_per_record"),
         F.count(F.lit(1)).alias("records"),
     )
-    return every_source(means, ["records"])
+    return every_source(means, ["records"], sources)
+
+
+def distance_by_hour(trips: DataFrame) -> DataFrame:
+    """Mean finite distance per source and pickup hour, every day pooled, with the number averaged."""
+    rows = trips.select("source", F.hour("pickup_ts").cast("int").alias("hour"), finite_miles().alias("miles"))
+    miles = F.when(F.col("hour").isNotNull(), F.col("miles"))
+    means = rows.groupBy("source", "hour").agg(F.avg(miles).alias("avg_miles"), F.count(miles).alias("n"))
+    return means.where(F.col("n") > 0)
+
+
+def duration_quantiles(trips: DataFrame, sources: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th percentile of durations >= 0 per source, with the number of durations.
+
+    Each task summarises its rows, and the summaries merge into one of bounded size, so no
+    source is ever sorted. A result is one of the durations, and its rank is off by at most
+    1 / ``accuracy`` of their number.
+    """
+    secs = F.when(F.col("trip_seconds") >= 0, F.col("trip_seconds"))
+    marks = trips.groupBy("source").agg(
+        F.percentile_approx(secs, [0.5, 0.9], accuracy).alias("q"), F.count(secs).alias("n"))
+    found = marks.select("source", F.get("q", F.lit(0)).alias("median_seconds"), F.get("q", F.lit(1)).alias("p90_seconds"), "n")
+    return every_source(found, ["n"], sources)
 
 
-def avg_speed(trips: DataFrame) -> DataFrame:
+def avg_speed(trips: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
     """Miles per hour as mean distance * 3600 / mean duration, per source."""
-    return trip_averages(trips).select("source", "mph")
+    return trip_averages(trips, sources=sources).select("source", "mph")
 
 
-def avg_trips_per_day(trips: DataFrame, days: int = 366) -> DataFrame:
+def avg_trips_per_day(trips: DataFrame, days: int = 366, sources: Sequence[str] = ()) -> DataFrame:
     """Records over a fixed number of days: floor and exact quotient."""
-    counts = every_source(trips.groupBy("source").agg(F.count(F.lit(1)).alias("records")), ["records"])
+    counts = every_source(trips.groupBy("source").agg(F.count(F.lit(1)).alias("records")), ["records"], sources)
     return counts.select(
         "source", "records",
         F.floor(F.col("records") / F.lit(days)).cast("bigint").alias("per_day_floor"),

@@ -23,24 +23,25 @@ from ridegauge.functions import buckets, parsing
 from ridegauge.sources.layouts import CAB_LAYOUT, GREEN_LAYOUT, Layout
 
 
-def typed(records: DataFrame, layout: Layout) -> DataFrame:
+def typed(records: DataFrame, layout: Layout, details: tuple[str, ...] = ()) -> DataFrame:
     """Typed trip rows of one layout's text records."""
-    return layout.typed(records)
+    return layout.typed(records, details=details)
 
 
 def trips(cab: DataFrame | None, green: DataFrame | None,
-          green_duration: str = "clock") -> DataFrame:
+          green_duration: str = "clock", details: tuple[str, ...] = ()) -> DataFrame:
     """One typed trip table over both layouts (either side may be None).
 
     ``green_duration`` chooses how layout-B trip seconds are derived:
     ``clock`` (date-blind difference of times of day, the fleet reports'
-    rule) or ``elapsed`` (full elapsed time).
+    rule) or ``elapsed`` (full elapsed time). ``details`` adds columns of
+    ``layouts.MONEY`` and ``layouts.PLACES``.
     """
     parts = []
     if cab is not None:
-        parts.append(typed(cab, CAB_LAYOUT))
+        parts.append(typed(cab, CAB_LAYOUT, details))
     if green is not None:
-        parts.append(typed(green, GREEN_LAYOUT.with_duration(green_duration)))
+        parts.append(typed(green, GREEN_LAYOUT.with_duration(green_duration), details))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge import stores
+
 
 def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_file") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value."""
@@ -26,16 +28,35 @@ def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_
     ])
 
 
-def apply_exports(incoming: DataFrame, store: str, key: str = "ride_id", order: str = "src_file") -> DataFrame:
+def apply_exports(incoming: DataFrame, store: str, key: str = "ride_id", order: str = "src_file",
+                  whole: bool = False) -> DataFrame:
     """Upsert export files into the table stored at ``store`` and return the current rows.
 
-    The table keeps each file's rows in a partition of their own. Applying a
-    file again replaces only that partition, and the current version of a
-    ride is worked out from all of them, so any order or repeat of files gives
-    the same rows. A stop in the middle is mended by applying the file again.
+    The table keeps each file's rows apart. A file that is applied again unchanged is not
+    read, and one that was replaced takes the place of its earlier rows. The current version
+    of a ride is worked out from all files, so any order or repeat of files gives the same
+    rows. With ``whole``, ``incoming`` holds all files there are, and others leave the table.
+    """
+    rows = stores.refreshed(incoming, store, DataFrame.distinct, others=not whole, name=order)
+    return latest_versions(rows, key, order)
+
+
+def change_log(records: DataFrame, key: str = "ride_id", order: str = "src_file") -> DataFrame:
+    """What each later file changed in records that an earlier one delivered.
+
+    The versions of a record are its rows with different ``order`` values; each is compared
+    with the one just before it, NULL being equal to NULL only. One row per version that
+    differs: ``key``, ``order``, ``previous_file``, ``changed_fields`` (names in column order)
+    and both versions as ``before`` and ``after``. Rows equal in ``key`` and ``order`` must be
+    copies. They collapse on each executor, so a record holds at most one row per file after
+    the one shuffle.
     """
-    spark = incoming.sparkSession
-    files = incoming.withColumn("file", F.col(order))
-    (files.repartition("file", F.pmod(F.xxhash64(key), F.lit(8))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(store))
-    return latest_versions(spark.read.schema(incoming.schema).parquet(store).select(incoming.columns), key, order)
+    fields = [c for c in records.columns if c not in (key, order)]
+    delivered = records.groupBy(key).agg(F.sort_array(F.collect_set(F.struct(order, *fields))).alias("v"))
+    pairs = F.transform(F.sequence(F.lit(2), F.size("v")), lambda i: F.struct(
+        F.element_at("v", i - 1).alias("before"), F.element_at("v", i).alias("after")))
+    each = delivered.where(F.size("v") > 1).select(key, F.inline(pairs))
+    differs = [F.when(~F.col(f"before.{f}").eqNullSafe(F.col(f"after.{f}")), F.lit(f)) for f in fields]
+    return each.select(key, F.col(f"after.{order}").alias(order), F.col(f"before.{order}").alias("previous_file"),
+                       F.array_compact(F.array(*differs)).alias("changed_fields"), "before", "after"
+                       ).where(F.size("changed_fields") > 0)

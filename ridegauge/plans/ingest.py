@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegauge import stores
 from ridegauge.sources import raw_lines
 from ridegauge.sources.layouts import Layout
 
@@ -28,7 +29,8 @@ def ingest_trip_files(spark: SparkSession, lines: DataFrame, out_dir: str,
 
     Each line lands in the partition of its status: ``record`` lines as typed
     trip rows keyed by (src_file, line_no), ``blank``, ``header`` and
-    ``malformed`` lines as the quarantine with their raw text. One scan of
+    ``malformed`` lines and those of ``unknown`` layouts as the quarantine
+    with their raw text. One scan of
     the input writes both; readers prune to the partitions they need.
     Returns the typed trip table read back from storage.
     """
@@ -50,14 +52,13 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
-    """Store a report as Parquet at ``path`` (replacing it) and read it back.
+    """Store a report at ``path`` in place of the last one and read it back.
 
     The report is a few hundred rows, so it is written as one file; the
-    schema, NULL keys included, survives the round trip unchanged.
+    schema, NULL keys included, survives the round trip unchanged. Readers
+    (``stores.published``) get the last report until the new one is complete.
     """
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*[F.col(c).cast(t) for c, t in report.dtypes])
+    return stores.publish(report.coalesce(1), path)
 
 
 def load_city_layout(lines: DataFrame, layout: Layout) -> DataFrame:

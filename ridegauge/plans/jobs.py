@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge import storage
-from ridegauge.operators import metrics, normalize, quality, rankings, shares, versions
-from ridegauge.plans import ingest, reports
+from ridegauge import storage, stores
+from ridegauge.functions import parsing
+from ridegauge.operators import demand, fleet, metrics, normalize, prices, quality, rankings, shares, versions
+from ridegauge.plans import ingest, releases, reports
 from ridegauge.sources import raw_lines, tables
-from ridegauge.sources.layouts import CAB_LAYOUT
+from ridegauge.sources.layouts import CAB_LAYOUT, GREEN_LAYOUT, MONEY, PLACES
 from ridegauge.streaming import counts as stream_counts
 from ridegauge.streaming import ingest as stream_ingest
 
@@ -32,12 +33,12 @@ def _green(spark, folder):
     return tables.green_rides(spark, folder)
 
 
-def _trips(spark, folder, green_duration="clock"):
-    return normalize.trips(_cab(spark, folder), _green(spark, folder), green_duration)
+def _trips(spark, folder, green_duration="clock", details=()):
+    return normalize.trips(_cab(spark, folder), _green(spark, folder), green_duration, details)
 
 
-def _cab_trips(spark, folder):
-    return normalize.trips(_cab(spark, folder), None)
+def _cab_trips(spark, folder, details=()):
+    return normalize.trips(_cab(spark, folder), None, details=details)
 
 
 def _green_trips(spark, folder, duration="clock"):
@@ -136,7 +137,7 @@ def numeric_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records per source."""
-    return metrics.trip_count(_trips(spark, folder))
+    return metrics.trip_count(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,37 +217,62 @@ def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def non_empty_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, rows with a company and rows with a pickup time, per source."""
-    return metrics.non_empty_counts(_trips(spark, folder))
+    return metrics.non_empty_counts(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def avg_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Mean duration of durations >= 0 per source."""
-    return metrics.avg_duration(_trips(spark, folder))
+    return metrics.avg_duration(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def avg_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean finite distance per source."""
-    return metrics.avg_distance(_trips(spark, folder))
+    return metrics.avg_distance(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def avg_distance_per_record(spark: SparkSession, folder: str) -> DataFrame:
     """Distance sum over all records per source."""
-    return metrics.avg_distance_per_record(_trips(spark, folder))
+    return metrics.avg_distance_per_record(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def avg_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance * 3600 / mean duration per source."""
-    return metrics.avg_speed(_trips(spark, folder))
+    return metrics.avg_speed(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def avg_trips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Records over 366 days per source, floor and exact."""
-    return metrics.avg_trips_per_day(_trips(spark, folder))
+    return metrics.avg_trips_per_day(_trips(spark, folder), sources=metrics.SOURCES)
 
 
 def trip_averages(spark: SparkSession, folder: str) -> DataFrame:
     """All per-source means in one summary row each."""
-    return metrics.trip_averages(_trips(spark, folder))
+    return metrics.trip_averages(_trips(spark, folder), sources=metrics.SOURCES)
+
+
+def distance_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean finite distance per source and pickup hour."""
+    return metrics.distance_by_hour(_trips(spark, folder))
+
+
+def duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of trip seconds per source, each within 1% in rank."""
+    return metrics.duration_quantiles(_trips(spark, folder), metrics.SOURCES)
+
+
+def fare_per_mile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fare per mile per source and distance bracket."""
+    return prices.fare_per_mile(_trips(spark, folder, details=("fare",)))
+
+
+def tariff_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Base fare and prices per mile and minute of each source and month."""
+    return prices.tariff_by_month(_trips(spark, folder, "elapsed", ("fare",)))
+
+
+def area_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout-A trips between each two areas."""
+    return demand.area_flows(_cab_trips(spark, folder, PLACES))
 
 
 # Rankings, thresholds, shares, comparisons -----------------------------------
@@ -354,7 +380,63 @@ def clock_mode_losses(spark: SparkSession, folder: str) -> DataFrame:
 def merge_monthly_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every layout-A ride, from a stored table that each monthly file is upserted into."""
     store = storage.job_dir(spark, "merge_monthly_exports", tables.table_path(folder, tables.CAB_TABLE))
-    return versions.apply_exports(_cab(spark, folder), store)
+    return versions.apply_exports(_cab(spark, folder), store, whole=True)
+
+
+def export_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each later monthly file corrected in rides already delivered."""
+    log = versions.change_log(_cab(spark, folder))
+    change = lambda rule, field: rule(f"after.{field}") - rule(f"before.{field}")
+    return log.select(
+        "ride_id", "src_file", "previous_file", "changed_fields",
+        change(parsing.parse_seconds, CAB_LAYOUT.duration_field).alias("seconds_change"),
+        change(lambda c: metrics.finite(parsing.parse_miles(c)), CAB_LAYOUT.distance_field).alias("miles_change"))
+
+
+# Stored trips and fleets ---------------------------------------------------------
+
+def trip_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips of both layouts from a stored table; only text of new or changed files is parsed."""
+    parts = []
+    for layout, table in ((CAB_LAYOUT, tables.CAB_TABLE), (GREEN_LAYOUT, tables.GREEN_TABLE)):
+        store = storage.job_dir(spark, "trip_store", tables.table_path(folder, table))
+        parts.append(stores.refreshed(tables.read_table(spark, folder, table), store,
+                                      lambda rows, layout=layout: layout.typed(rows, details=MONEY + PLACES)))
+    return parts[0].unionByName(parts[1]).select(
+        "source", "src_file", "ride_id", "pickup_ts", "dropoff_ts", "trip_seconds", "trip_miles", *MONEY,
+        "company", *PLACES)
+
+
+def _current_trips(spark, folder, *columns):
+    """The latest version of every layout-A ride; Spark doesn't leave unread columns out of a version."""
+    trips = _cab_trips(spark, folder, MONEY + PLACES).select("ride_id", "src_file", *columns)
+    return versions.latest_versions(trips)
+
+
+def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, vehicles, trip length, speed and revenue per company, each ride counted once."""
+    return fleet.company_scorecard(_current_trips(spark, folder, "company", "taxi_id", "trip_seconds", "trip_miles", "total"))
+
+
+def vehicle_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Working shifts of every layout-A vehicle, at least 8 hours apart."""
+    return fleet.vehicle_shifts(_current_trips(spark, folder, "taxi_id", "pickup_ts", "dropoff_ts", "trip_seconds", "total"))
+
+
+def double_booked_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of rides that one vehicle can't both have driven."""
+    return fleet.double_booked_vehicles(_current_trips(spark, folder, "taxi_id", "pickup_ts", "dropoff_ts"))
+
+
+def forecast_area_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """December's pickups by area and hour beside their forecast from earlier months."""
+    return demand.forecast_area_demand(_current_trips(spark, folder, "pickup_area", "pickup_ts"))
+
+
+def fleet_over_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies and vehicles active in every run of file months, from a stored summary of each file."""
+    store = storage.job_dir(spark, "fleet_over_periods", tables.table_path(folder, tables.CAB_TABLE))
+    return fleet.fleet_over_periods(stores.refreshed(_cab(spark, folder), store, fleet.fleet_summaries))
 
 
 # Raw lines --------------------------------------------------------------------
@@ -425,6 +507,12 @@ def merged_city_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cab_city_report(normalize.trips(merged, None))
 
 
+def monthly_report_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """The layout-A report as of each monthly delivery, kept current from new files alone."""
+    store = storage.job_dir(spark, "monthly_report_releases", tables.table_path(folder, tables.CAB_TABLE))
+    return releases.monthly_releases(_cab(spark, folder), CAB_LAYOUT, store)
+
+
 def write_city_report(spark: SparkSession, folder: str) -> DataFrame:
     """Both city reports stored as Parquet and read back."""
     out = storage.job_dir(spark, "write_city_report",

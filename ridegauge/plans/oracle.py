@@ -541,6 +541,67 @@ INCREMENTAL_CITY_REPORT_SQL = CAB_CITY_REPORT_SQL
 
 STREAM_INGEST_TRIP_FILES_SQL = INGEST_TRIP_FILES_SQL
 
+# -- companies, vehicles, prices and flows -------------------------------------------------
+
+
+def _finite(x: str) -> str:
+    return f"(CASE WHEN NOT isnan({x}) AND NOT isinf({x}) THEN {x} END)"
+
+
+DISTANCE_BY_HOUR_SQL = _with() + f"""SELECT source, CAST(hour(pickup_ts) AS INT) AS hour, avg({_FINITE}) AS avg_miles,
+  count({_FINITE}) AS n FROM trips WHERE pickup_ts IS NOT NULL AND {_FINITE} IS NOT NULL GROUP BY ALL"""
+
+FARE_PER_MILE_SQL = _with(f"""priced AS (
+  SELECT 'a' AS source, trip_miles, {_miles('fare')} AS fare FROM cab_t
+  UNION ALL SELECT 'b', trip_miles, {_miles('fare')} FROM green_t)""") + f"""SELECT source,
+  CAST({_dist_bracket('trip_miles')} AS INT) AS bracket, avg(fare / trip_miles) AS fare_per_mile, count(*) AS n
+FROM priced WHERE {_FINITE} > 0 AND {_finite('fare')} IS NOT NULL GROUP BY ALL"""
+
+AREA_FLOWS_SQL = _with() + f"""SELECT pickup_area, dropoff_area, count(*) AS trips, avg(trip_seconds) AS avg_seconds,
+  avg({_FINITE}) AS avg_miles FROM cab_t WHERE pickup_area IS NOT NULL AND dropoff_area IS NOT NULL GROUP BY ALL"""
+
+TRIP_STORE_SQL = _with() + f"""SELECT 'a' AS source, src_file, ride_id, pickup_ts, dropoff_ts, trip_seconds, trip_miles,
+  {_miles('fare')} AS fare, {_miles('tips')} AS tip, {_miles('total')} AS total, company, taxi_id, pickup_area, dropoff_area
+FROM cab_t UNION ALL SELECT 'b', src_file, NULL, pickup_ts, dropoff_ts, trip_seconds, trip_miles,
+  {_miles('fare')}, {_miles('tip')}, {_miles('total')}, NULL, NULL, NULL, NULL FROM green_t"""
+
+_CURRENT = f"""cur AS (
+  SELECT *, {_miles('total')} AS paid FROM cab_t
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY src_file DESC) = 1)"""
+
+COMPANY_SCORECARD_SQL = _with(_CURRENT) + f"""SELECT *, CASE WHEN avg_seconds <> 0 THEN avg_miles * 3600 / avg_seconds END AS mph,
+  revenue_ AS revenue FROM (
+  SELECT company, count(*) AS trips, count(DISTINCT taxi_id) AS vehicles, avg(trip_seconds) AS avg_seconds,
+    avg({_FINITE}) AS avg_miles, sum({_finite('paid')}) AS revenue_ FROM cur WHERE {_DIGITS} GROUP BY company)"""
+COMPANY_SCORECARD_SQL = f"SELECT * EXCLUDE (revenue_) FROM ({COMPANY_SCORECARD_SQL})"
+
+_DRIVEN = "taxi_id IS NOT NULL AND pickup_ts IS NOT NULL AND dropoff_ts >= pickup_ts"
+
+VEHICLE_SHIFTS_SQL = _with(_CURRENT, f"""marked AS (
+  SELECT *, max(dropoff_ts) OVER (PARTITION BY taxi_id ORDER BY pickup_ts, ride_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS free_at FROM cur WHERE {_DRIVEN})""", """shifts AS (
+  SELECT *, sum(CASE WHEN free_at IS NULL OR pickup_ts >= free_at + INTERVAL 8 HOUR THEN 1 ELSE 0 END)
+    OVER (PARTITION BY taxi_id ORDER BY pickup_ts, ride_id) AS shift FROM marked)""") + f"""SELECT taxi_id,
+  min(pickup_ts) AS shift_start, max(dropoff_ts) AS shift_end, count(*) AS trips, CAST(sum(trip_seconds) AS BIGINT) AS ride_seconds,
+  sum({_finite('paid')}) AS takings FROM shifts GROUP BY taxi_id, shift"""
+
+DOUBLE_BOOKED_VEHICLES_SQL = _with(_CURRENT) + """SELECT x.taxi_id, x.ride_id, y.ride_id AS other_ride_id,
+  CAST(epoch(least(x.dropoff_ts, y.dropoff_ts)) - epoch(greatest(x.pickup_ts, y.pickup_ts)) AS BIGINT) AS shared_seconds
+FROM cur x JOIN cur y ON x.taxi_id = y.taxi_id AND x.ride_id < y.ride_id
+  AND epoch(least(x.dropoff_ts, y.dropoff_ts)) - epoch(greatest(x.pickup_ts, y.pickup_ts)) > 900
+WHERE x.dropoff_ts IS NOT NULL AND y.dropoff_ts IS NOT NULL AND x.pickup_ts IS NOT NULL AND y.pickup_ts IS NOT NULL"""
+
+_FIELDS = [f for f in _CAB_HEADER.split(",") if f != "ride_id"]
+
+EXPORT_CHANGE_LOG_SQL = _with("once AS (SELECT DISTINCT * FROM cab_t)", f"""log AS (
+  SELECT ride_id, src_file, lag(src_file) OVER w AS previous_file,
+    list_filter([{', '.join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER w THEN '{f}' END" for f in _FIELDS)}],
+      lambda x: x IS NOT NULL) AS changed_fields,
+    trip_seconds - lag(trip_seconds) OVER w AS seconds_change,
+    {_FINITE} - lag({_FINITE}) OVER w AS miles_change
+  FROM once WINDOW w AS (PARTITION BY ride_id ORDER BY src_file))""") + """SELECT * FROM log
+WHERE previous_file IS NOT NULL AND len(changed_fields) > 0"""
+
 # Every job with a reference statement, by job name.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value

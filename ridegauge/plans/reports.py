@@ -39,9 +39,11 @@ _SETS = {
 _KEYS = ["dur", "dist", "comp", "hour", "month", "day"]
 
 
-def metric_counts(trips: DataFrame, sets: Sequence[str] = tuple(_SETS)) -> DataFrame:
+def metric_counts(trips: DataFrame, sets: Sequence[str] = tuple(_SETS), weight: str | None = None) -> DataFrame:
     """Trips per (source, metric, key) for the named grouping sets, one pass.
 
+    Each row counts once, or as many times as its ``weight`` column says.
+
     Output: source, metric, num_key (BIGINT, NULL for companies), text_key
     (company code), month, day, trips, sum_miles (finite distances of the
     group, used by the miles-per-record metric).
@@ -57,10 +59,11 @@ def metric_counts(trips: DataFrame, sets: Sequence[str] = tuple(_SETS)) -> DataF
         F.month("pickup_ts").cast("bigint").alias("month"),
         F.dayofmonth("pickup_ts").cast("bigint").alias("day"),
         metrics.finite_miles().alias("miles"),
+        *([weight] if weight else []),
     )
     wanted = [["source"] + _SETS[s] for s in sets]
     agg = keyed.groupingSets(wanted, "source", *_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"),
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("trips"),
         F.sum("miles").alias("sum_miles"),
         F.grouping_id().alias("gid"),
     )

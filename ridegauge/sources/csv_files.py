@@ -24,6 +24,7 @@ def read_layout_csv(spark: SparkSession, paths: str | list[str], layout: Layout)
     schema = text_schema(layout.fields, extra=())
     df = (spark.read.schema(schema)
           .option("header", True)
+          .option("sep", layout.separator)
           .option("escape", '"')
           .option("mode", "PERMISSIVE")
           .csv(paths))

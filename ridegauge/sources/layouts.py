@@ -37,6 +37,10 @@ DURATION_MODES = ("recorded", "clock", "elapsed")
 TYPED_COLUMNS = ("source", "ride_id", "src_file", "pickup_ts", "dropoff_ts",
                  "trip_seconds", "trip_miles", "company")
 
+# Further trip columns, typed on request: money as DOUBLE, the others as written.
+MONEY = ("fare", "tip", "total")
+PLACES = ("taxi_id", "pickup_area", "dropoff_area")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,8 +50,10 @@ class Layout:
     ``recorded`` (read ``duration_field`` as unsigned seconds), ``clock``
     (drop-off time of day minus pickup time of day, dates ignored) or
     ``elapsed`` (full seconds between the two timestamps). ``time_form`` is a
-    key of ``parsing.TIMESTAMP_PARSERS``. ``path_prefix`` picks the layout's
-    files out of a mixed folder of raw lines.
+    key of ``parsing.TIMESTAMP_PARSERS`` or a pattern such as ``dd.MM.yyyy HH:mm:ss``.
+    ``path_prefix`` picks the layout's files out of a mixed folder of raw lines.
+    ``details`` pairs further trip columns (``MONEY`` and ``PLACES``) with the
+    fields that hold them. ``separator`` stands between the fields of a line.
     """
 
     source: str
@@ -61,6 +67,8 @@ class Layout:
     company_field: str | None = None
     id_field: str | None = None
     path_prefix: str = ""
+    details: tuple[tuple[str, str], ...] = ()
+    separator: str = ","
 
     def __post_init__(self):
         if self.duration not in DURATION_MODES:
@@ -69,13 +77,12 @@ class Layout:
             raise ValueError("a recorded duration needs duration_field")
         if self.duration in ("clock", "elapsed") and self.dropoff_field is None:
             raise ValueError("a derived duration needs dropoff_field")
-        if self.time_form not in parsing.TIMESTAMP_PARSERS:
-            raise ValueError(f"unknown time_form {self.time_form!r}")
+        parsing.check_time_form(self.time_form)
 
     @property
     def header(self) -> str:
         """The header line of a file in this layout."""
-        return ",".join(self.fields)
+        return self.separator.join(self.fields)
 
     def with_duration(self, mode: str) -> "Layout":
         """The same layout with another duration mode."""
@@ -113,6 +120,13 @@ class Layout:
             return F.lit(None).cast("string")
         return field(self.id_field)
 
+    def detail(self, name: str, field=F.col) -> Column:
+        """One of the ``MONEY`` or ``PLACES`` columns; NULL if the export lacks it."""
+        held = dict(self.details).get(name)
+        if name in MONEY:
+            return parsing.parse_miles(field(held)) if held else F.lit(None).cast("double")
+        return field(held) if held else F.lit(None).cast("string")
+
     def typed_columns(self, field=F.col) -> dict[str, Column]:
         """Typed trip columns (without source and src_file) by name."""
         return {
@@ -124,12 +138,12 @@ class Layout:
             "company": self.company(field),
         }
 
-    def typed(self, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    def typed(self, records: DataFrame, keep: tuple[str, ...] = (), details: tuple[str, ...] = ()) -> DataFrame:
         """Text records of this layout as typed trip rows.
 
         Output columns: ``keep`` as given, then source, ride_id, src_file,
-        pickup_ts, dropoff_ts, trip_seconds, trip_miles, company. A bad field
-        makes only its own column NULL.
+        pickup_ts, dropoff_ts, trip_seconds, trip_miles, company, and then the
+        wanted ``details``. A bad field makes only its own column NULL.
         """
         src = F.col("src_file") if "src_file" in records.columns else F.lit(None).cast("string")
         cols = self.typed_columns()
@@ -139,6 +153,7 @@ class Layout:
             cols["ride_id"].alias("ride_id"),
             src.alias("src_file"),
             *[cols[n].alias(n) for n in TYPED_COLUMNS[3:]],
+            *[self.detail(n).alias(n) for n in details],
         )
 
 
@@ -154,6 +169,8 @@ CAB_LAYOUT = Layout(
     company_field="company",
     id_field="ride_id",
     path_prefix="cab/",
+    details=(("fare", "fare"), ("tip", "tips"), ("total", "total"), ("taxi_id", "taxi_id"),
+             ("pickup_area", "pickup_area"), ("dropoff_area", "dropoff_area")),
 )
 
 GREEN_LAYOUT = Layout(
@@ -165,6 +182,7 @@ GREEN_LAYOUT = Layout(
     time_form="mdy12",
     duration="clock",
     path_prefix="green/",
+    details=(("fare", "fare"), ("tip", "tip"), ("total", "total")),
 )
 
 LAYOUTS = {"a": CAB_LAYOUT, "b": GREEN_LAYOUT}

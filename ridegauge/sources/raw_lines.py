@@ -88,8 +88,11 @@ def classify(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> D
 
     Adds ``source``, ``clean`` and ``reason`` (``blank``, ``header``,
     ``malformed`` or NULL for a record). Lines of files in no known layout
-    get a NULL source and are left to the caller.
+    get a NULL source and are left to the caller. Raw lines are separated by
+    commas; ``csv_files`` reads files with other separators.
     """
+    if any(lay.separator != "," for lay in layouts):
+        raise ValueError("raw lines must be separated by commas")
     clean = clean_line(F.col("line"), F.col("line_no"))
     source = layout_of(F.col("src_file"), layouts)
     t = lines.select("src_file", "line_no", "line", source.alias("source"), clean.alias("clean"))
@@ -192,14 +195,16 @@ def typed_records(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS)
 
 
 def triage(lines: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
-    """Every line of a known layout, typed or quarantined, in one pass.
+    """Every line, typed or quarantined, in one pass.
 
-    ``status`` is ``record`` or the rejection reason. Records carry the typed
+    ``status`` is ``record``, the rejection reason, or ``unknown`` for all lines
+    of a file in no known layout. Records carry the typed
     trip columns and no raw text; rejected lines carry only the raw ``line``.
     Writing this one table partitioned by status stores the trip table and
     the quarantine with a single scan of the input.
     """
-    classified = classify(lines, layouts).where(F.col("source").isNotNull())
+    unknown = F.when(F.col("source").isNull(), "unknown").otherwise(F.col("reason"))
+    classified = classify(lines, layouts).withColumn("reason", unknown)
     is_record = F.col("reason").isNull()
     decoded = classified.withColumn(
         FIELDS, F.when(is_record, decode_fields(F.col("clean"))))

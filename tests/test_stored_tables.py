@@ -40,13 +40,22 @@ def test_a_source_without_rows_still_has_its_row(spark, sf001):
     cab, green = tables.cab_rides(spark, sf001), tables.green_rides(spark, sf001)
     trips = normalize.trips(cab.limit(0), green)
     empty = lambda df: {tuple(r)[1:] for r in df.where("source = 'a'").collect()}
-    assert empty(metrics.trip_count(trips)) == {(0,)}
-    assert empty(metrics.non_empty_counts(trips)) == {(0, 0, 0)}
-    assert empty(metrics.avg_duration(trips)) == empty(metrics.avg_distance(trips)) == {(None, 0)}
-    assert empty(metrics.avg_distance_per_record(trips)) == {(None, 0)}
-    assert empty(metrics.avg_speed(trips)) == {(None,)}
-    assert empty(metrics.avg_trips_per_day(trips)) == {(0, 0, 0.0)}
-    assert empty(metrics.trip_averages(trips)) == {(0, None, None, None, None, 0)}
+    assert empty(metrics.trip_count(trips, sources=metrics.SOURCES)) == {(0,)}
+    assert empty(metrics.non_empty_counts(trips, sources=metrics.SOURCES)) == {(0, 0, 0)}
+    assert empty(metrics.avg_duration(trips, sources=metrics.SOURCES)) == empty(metrics.avg_distance(trips, sources=metrics.SOURCES)) == {(None, 0)}
+    assert empty(metrics.avg_distance_per_record(trips, sources=metrics.SOURCES)) == {(None, 0)}
+    assert empty(metrics.avg_speed(trips, sources=metrics.SOURCES)) == {(None,)}
+    assert empty(metrics.avg_trips_per_day(trips, sources=metrics.SOURCES)) == {(0, 0, 0.0)}
+    assert empty(metrics.trip_averages(trips, sources=metrics.SOURCES)) == {(0, None, None, None, None, 0)}
+
+
+def test_a_third_source_has_its_own_row(spark):
+    trips = spark.createDataFrame([("a", None, 60, 1.0, None), ("c", None, 30, 2.0, None), ("c", None, 90, None, "7")],
+                                  "source string, pickup_ts timestamp_ntz, trip_seconds bigint, trip_miles double, company string")
+    assert helpers.spark_rows(metrics.trip_count(trips)) == {("a", 1): 1, ("c", 2): 1}
+    assert helpers.spark_rows(metrics.trip_count(trips, metrics.SOURCES)) == {("a", 1): 1, ("b", 0): 1, ("c", 2): 1}
+    assert helpers.spark_rows(metrics.avg_duration(trips)) == {("a", 60.0, 1): 1, ("c", 60.0, 2): 1}
+    assert {r.source for r in metrics.trip_averages(trips).collect()} == {"a", "c"}
 
 
 def test_reports_on_empty_tables(spark, sf001):
