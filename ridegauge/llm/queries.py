@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of Parquet tables, one function each.
 
 The folder holds ``documents`` (doc_id, text and more), ``labels`` (doc_id,
-quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url).
+quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.llm import (decontamination, length_buckets, license_scan, quality_classifier, quality_rules, simhash,
-                           token_counts, url_filter)
+from ridegauge.llm import (decontamination, length_buckets, license_scan, neighbours, quality_classifier, quality_rules,
+                           simhash, token_alignment, token_counts, url_filter, whitening)
 from ridegauge.sources.tables import read_table
 
 #: Hosts and paths with a known answer: (rule, allowed).
@@ -82,3 +82,20 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"), counted.alias("n_tokens"))
     return docs.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four components with the largest variance, in standard deviations."""
+    found = whitening.whitened(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of byte_bpe_50k.json and piece_bpe_32k.model, in the folder that TOKENIZER_DIR names, align in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.alignment(read_table(spark, folder, "documents"), vocabulary(), pieces)
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

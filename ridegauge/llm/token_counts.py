@@ -58,7 +58,7 @@ SURE_START = re.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 CHUNK = 1 << 18
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies, reversed."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -87,7 +87,7 @@ class Transducer(dict):
         model, kinds = spec["model"], spec["pre_tokenizer"]
         if model["type"] != "BPE" or kinds["type"] != "ByteLevel" or kinds["add_prefix_space"] or spec["normalizer"]:
             raise ValueError("a byte-level BPE vocabulary without a normalizer or prefix space is needed")
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda s: bytes(letters[c] for c in s)
         self.special = [t["content"] for t in spec["added_tokens"]]
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"]):
