@@ -34,7 +34,7 @@ from ridegauge.llm.token_counts import byte_letters
 #: How byte-level BPE cuts a text into pieces that are encoded one by one.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters aligned at a time; a longer text is aligned by itself.
-CHARACTERS = 1 << 21
+CHARACTERS = 1 << 18
 #: Id pairs whose counts every task gets, at most.
 FREQUENT = 1 << 19
 #: Distinct id pairs that a task counts before it passes them on.
@@ -74,8 +74,9 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> list[tuple[pa.Array, pa.Array]]:
         """For both tokenizers the ids of all texts in one array and, beside it, the text of each."""
-        lists = [self.first.encode_ordinary(" " + t) for t in texts], self.second.encode(texts, num_threads=1)
-        arrays = [pa.array(x, pa.large_list(pa.int32())) for x in lists]
+        lists = [self.first.encode_to_numpy(" " + t, disallowed_special=()) for t in texts], [self.second.encode_as_numpy(t) for t in texts]
+        arrays = [pa.LargeListArray.from_arrays(np.r_[0, np.cumsum([len(x) for x in each], dtype=np.int64)],
+                                                pa.array(np.concatenate([np.zeros(0, np.int32), *each]).astype(np.int32))) for each in lists]
         return [(pc.list_flatten(x), pc.list_parent_indices(x)) for x in arrays]
 
 
