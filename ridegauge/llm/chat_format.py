@@ -12,8 +12,11 @@ rounds. Only ids and scores take part; texts are joined at the end.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +98,24 @@ def conversations(messages: DataFrame, most: int = 1) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("depth", turn.alias("turn")))).alias("turns"),
                  F.sort_array(F.collect_list(span)).alias("loss"))
             .select("tree", "branch", "score", F.array_join("turns.turn", "").alias("text"), "loss"))
+
+
+def digests(formatted: DataFrame) -> DataFrame:
+    """What can be read back from ``conversations``: turns, and the text under the loss spans, per tree.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text and line break
+    per turn), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``.
+    """
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digest = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+        for batch in batches:
+            rows = []
+            for tree, text, loss in zip(batch["tree"], batch["text"], batch["loss"]):
+                said = turns(text)
+                learnt = "".join(unescaped(text[s["start"]:s["end"]]) for s in loss)
+                rows.append((tree, len(said), digest("".join(f"{role}\n{body}\n" for role, body in said)), len(learnt), digest(learnt), len(text)))
+            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    return formatted.select("tree", "text", "loss").mapInPandas(
+        read_back, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")

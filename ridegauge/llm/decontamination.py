@@ -41,13 +41,18 @@ def benchmark_windows(items: DataFrame, window: int = 10) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item, text in zip(batch["item_id"], batch["text"]):
-                words = _words(text).split()
-                for at in range(min(1, len(words)) + max(0, len(words) - window)):
-                    joined = b" ".join(words[at:at + window])
-                    hashes = word_hashes(joined)[2]
-                    keys = shingle_hashes(hashes, min(SHINGLE, len(hashes))).view(np.int64)
-                    yield pd.DataFrame({"item_id": item, "window": joined.decode("utf-8", "surrogatepass"),
-                                        "size": len(hashes), "key": keys, "offset": range(len(keys))})
+                data = _words(text)
+                words, hashes = data.split(), word_hashes(data)[2]
+                size = min(window, len(words))
+                if not size:
+                    continue
+                keys = shingle_hashes(hashes, min(SHINGLE, size)).view(np.int64)
+                each = size - min(SHINGLE, size) + 1
+                first = np.arange(len(words) - size + 1)
+                joined = [b" ".join(words[at:at + size]).decode("utf-8", "surrogatepass") for at in first]
+                offsets = np.tile(np.arange(each), len(first))
+                yield pd.DataFrame({"item_id": item, "window": np.repeat(np.array(joined, object), each), "size": size,
+                                    "key": keys[np.repeat(first, each) + offsets], "offset": offsets})
 
     rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string").alias("text"))
     return rows.mapInPandas(cut, "item_id string, window string, size int, key bigint, offset int")
@@ -95,19 +100,20 @@ def _places(texts: DataFrame, keys: DataFrame, sizes: list[int], window: int) ->
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for id_, text in zip(batch["id"], batch["text"]):
+            for row, id_, text in zip(batch["row"], batch["id"], batch["text"]):
                 data = _words(text)
                 starts, ends, words = word_hashes(data)
-                rows.append((id_, len(words), None, 0, 0, None))
+                rows.append((row, id_, len(words), None, 0, 0, None))
                 for place, key in zip(*_sought(words, sizes, table.value)):
                     first, last = max(0, place - window + 1), min(len(words), place + window)
                     near = b" ".join(data[starts[first]:ends[last - 1]].split())
-                    rows.append((id_, len(words), key, place, first, near.decode("utf-8", "surrogatepass")))
+                    rows.append((row, id_, len(words), key, place, first, near.decode("utf-8", "surrogatepass")))
             # Through floats, which pandas takes for whole numbers beside nulls, keys would lose their last bits.
-            columns = dict(zip(("id", "n_words", "key", "place", "first", "near"), zip(*rows)))
+            columns = dict(zip(("row", "id", "n_words", "key", "place", "first", "near"), zip(*rows)))
             yield pd.DataFrame({k: pd.array(v, "string" if k == "near" else "Int64") for k, v in columns.items()})
 
-    return texts.mapInPandas(find, "id bigint, n_words bigint, key bigint, place bigint, first bigint, near string")
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return numbered.mapInPandas(find, "row bigint, id bigint, n_words bigint, key bigint, place bigint, first bigint, near string")
 
 
 def _covered(spans: str) -> str:
@@ -121,8 +127,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
     Words are runs of letters A-Z in either case, digits and non-ASCII characters. An item
     of fewer than ``window`` words is one window; an item without words, or a null, is
-    none. Rows that repeat a ``doc_id``, null included, are reported as one document of
-    the longest one's ``n_words``; repeated items count once. Other columns are not read.
+    none. Each row has the findings of its own text, also if its ``doc_id`` is repeated or
+    null; repeated items count once. Other columns are not read.
     """
     windows = saved(benchmark_windows(items, window))
     sizes = [r[0] for r in windows.select(F.least("size", F.lit(SHINGLE))).distinct().collect()]
@@ -135,15 +141,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.collect_set("item_id").alias("items"))
         .select("window", "size", "items", "prefix.key", "prefix.offset"))
     places = _places(texts, rarest.select("key").distinct(), sizes, window)
-    # A text's own row has no key; one of its id keeps such rows from meeting in one task.
-    p, w = places.withColumn("key", F.coalesce("key", F.xxhash64("id"))).alias("p"), rarest.alias("w")
+    # A text's own row has no key; one of its row keeps such rows from meeting in one task.
+    p, w = places.withColumn("key", F.coalesce("key", F.xxhash64("row"))).alias("p"), rarest.alias("w")
     start = F.expr("p.place - w.offset")
     fits = (start >= F.col("p.first")) & (start + F.col("w.size") <= F.col("p.n_words"))
     same = F.expr("array_join(slice(split(p.near, ' '), cast(p.place - w.offset - p.first + 1 as int), w.size), ' ')"
                   " = w.window")
     found = p.join(w, (F.col("p.key") == F.col("w.key")) & fits & same, "left").select(
-        "id", "n_words", "items", F.when(F.col("w.size").isNotNull(), F.struct(
+        "row", "id", "n_words", "items", F.when(F.col("w.size").isNotNull(), F.struct(
             start.alias("start"), (start + F.col("w.size")).alias("end"))).alias("span"))
-    return (found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("span")).alias("spans"),
-                                    F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
+    return (found.groupBy("row", "id", "n_words").agg(F.array_sort(F.collect_set("span")).alias("spans"),
+                                                      F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
             .select(F.col("id").alias("doc_id"), "n_words", F.expr(_covered("spans")).alias("n_hit"), "item_ids"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegauge.llm.checkpoints import stored
-from ridegauge.llm.token_counts import compiled, shared_vocabulary
+from ridegauge.llm.token_counts import shared_vocabulary
+from ridegauge.llm.token_cuts import cutter
 
 #: Texts of a bucket that are put into batches together; only the last batch of each such share may have room left.
 SHARE_ROWS = 10_000
@@ -59,10 +60,10 @@ def pieces(docs: DataFrame, tokenizer_file: str, max_length: int) -> DataFrame:
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = compiled(vocabulary.value)
+        cut_text = cutter(vocabulary.value).cut
         for batch in batches:
             found = [(row, piece, text, n) for row, whole in enumerate(batch["text"].to_pylist())
-                     for piece, (text, n) in enumerate(transducer.cut(whole, max_length))]
+                     for piece, (text, n) in enumerate(cut_text(whole, max_length))]
             if found:
                 row, piece, text, n = zip(*found)
                 yield pa.RecordBatch.from_arrays(

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Mean log ratio from which a document reads like trusted text.
-THRESHOLD = -0.2
+THRESHOLD = -0.1
 
 #: Places whose window equals a neighbour's after sorting by (hash, place).
 _REPEATED = """sort_array(transform(filter(ordered, (r, j) ->
@@ -36,6 +37,11 @@ def _runs(hashes: str, n: int) -> str:
     return f"transform(arrays_zip({shifted}), run -> xxhash64(run))"
 
 
+def _grams(most: int) -> str:
+    """SQL for the hashes of all runs of 1 to ``most`` words."""
+    return "hashes" if most == 1 else f"concat({', '.join(_runs('hashes', n) for n in range(1, most + 1))})"
+
+
 def _with_words(docs: DataFrame) -> DataFrame:
     """Each row as one column ``row``, which keeps its columns apart from the working ones, with its text, words and word hashes."""
     return (docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -65,6 +71,17 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
+def _among(ids: DataFrame, bits: int = 1 << 20) -> Column:
+    """Whether ``doc_id`` may be one of ``ids``: a test on a table of ``bits`` bits, which is all that reaches the driver."""
+    slot = f"pmod(xxhash64(doc_id), {bits})"
+    word, bit = F.expr(f"cast({slot} div 64 as int)"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))")
+    table = [0] * (bits // 64)
+    for row in ids.groupBy(word.alias("at")).agg(F.bit_or(bit).alias("bits")).collect():
+        table[row["at"]] = row["bits"]
+    held = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
+    return F.get(held, word).bitwiseAND(bit) != 0
+
+
 @dataclass(frozen=True)
 class GramWeights:
     """Log ratio of each bucket's share in trusted documents to its share in all documents."""
@@ -73,32 +90,37 @@ class GramWeights:
     gram_words: int
 
 
-def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, gram_words: int = 1,
+def _bucket_counts(docs: DataFrame, buckets: int, gram_words: int) -> DataFrame:
+    """``bucket`` and ``n``, its n-grams in all of ``docs``."""
+    grams = _with_words(docs).select(F.explode(F.expr(_grams(gram_words))).alias("gram"))
+    return grams.groupBy(F.expr(f"cast(pmod(gram, {buckets}) as int)").alias("bucket")).agg(F.count("*").alias("n"))
+
+
+def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 17, gram_words: int = 2,
                  prior: float = 10.0) -> GramWeights:
-    """Weights of the n-grams of ``gram_words`` words from counts over all of ``docs``.
+    """Weights of the n-grams of up to ``gram_words`` words from counts over all of ``docs``.
 
     ``trusted`` has each ``doc_id`` once, as ``trusted_documents`` does. Each bucket starts with ``prior``
     n-grams seen and expected, so rare ones weigh little and a corpus without trusted documents
     has weights of 0.
+
+    Counting all documents needs no join. Of the texts, only those that a small table of bits
+    can't rule out are joined with the trusted ids, in the same way at every size.
     """
-    flagged = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    grams = F.explode_outer(F.expr(_runs("hashes", gram_words)))
-    counts = (_with_words(flagged).select("row.trusted", grams.alias("gram"))
-              .groupBy(F.expr(f"cast(pmod(gram, {buckets}) as int)").alias("bucket"))
-              .agg(F.count("*").alias("n"), F.count("trusted").alias("t")).where("bucket is not null"))
-    n, t = F.expr("sum(n) over ()"), F.expr("sum(t) over ()")
-    expected = t * F.col("n") / n
-    weights = [0.0] * buckets
-    for row in counts.select("bucket", F.log((F.col("t") + prior) / (expected + prior)).alias("w")).collect():
-        weights[row.bucket] = row.w
-    return GramWeights(tuple(weights), gram_words)
+    known = docs.where(_among(trusted)).select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
+    every, good = (_bucket_counts(d, buckets, gram_words) for d in (docs.select("text"), known))
+    counts = every.join(good.withColumnRenamed("n", "t"), "bucket", "left").select("bucket", "n", F.coalesce("t", F.lit(0)).alias("t")).toPandas()
+    expected = counts["t"].sum() * counts["n"] / max(1, counts["n"].sum())
+    weights = np.zeros(buckets)
+    weights[counts["bucket"]] = np.log((counts["t"] + prior) / (expected + prior))
+    return GramWeights(tuple(weights.tolist()), gram_words)
 
 
 def _judged(docs: DataFrame, model: GramWeights, threshold: float) -> DataFrame:
     weights = F.split(F.lit(",".join(f"{w:.5f}" for w in model.weights)), ",").cast("array<double>")
     total = F.aggregate("grams", F.lit(0.0), lambda a, h: a + F.get(weights, F.pmod(h, F.lit(len(model.weights))).cast("int")))
     return (_with_statistics(_with_words(docs))
-            .withColumn("grams", F.expr(_runs("hashes", model.gram_words)))
+            .withColumn("grams", F.expr(_grams(model.gram_words)))
             .withColumn("log_ratio", F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0))
             .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold)))

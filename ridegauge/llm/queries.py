@@ -53,8 +53,8 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept back from training, to measure accuracy on."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    """Whether a document is kept back from training, to measure accuracy on; one without an id isn't."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:

@@ -197,6 +197,13 @@ def links(nodes: DataFrame, max_distance: int = 2, subtree_rows: int = 50_000) -
         rows, shared = _turned(rows.join(crowded, ["path", "prefix"], "left_semi").drop("prefix"), shared, blocks)
 
 
+def _by_id(marks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) between the nodes of all fingerprints that one ``id`` has, for ids with more than one."""
+    several = marks.where("id is not null").groupBy("id").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+    rows = marks.join(several.where("low <> high").select("id"), "id", "left_semi")
+    return rows.join(nodes, "fingerprint").select(F.col("id").alias("a"), F.col("node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_distance: int = 2) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -209,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marks = saved(fingerprints(docs, id_col, text_col, shingle))
     nodes = saved(marks.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    groups = components(links(nodes.where("node is not null"), max_distance))
+    groups = components(links(nodes.where("node is not null"), max_distance).unionByName(_by_id(marks, nodes)))
     named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marks.join(named, "fingerprint").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

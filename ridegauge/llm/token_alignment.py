@@ -29,10 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.llm.checkpoints import stored
-from ridegauge.llm.token_counts import byte_letters
+from ridegauge.llm.token_cuts import PIECES, ranks
 
-#: How byte-level BPE cuts a text into pieces that are encoded one by one.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters aligned at a time; a longer text is aligned by itself.
 CHARACTERS = 1 << 18
 #: Id pairs whose counts every task gets, at most.
@@ -55,21 +53,15 @@ class Tokenizers:
     @staticmethod
     def load(byte_bpe: str, piece_model: bytes) -> Tokenizers:
         """From a byte-level BPE vocabulary in JSON form, whose ids follow its merges, and a SentencePiece model."""
-        spec = json.loads(byte_bpe)
-        letters, special = byte_letters(), {t["content"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
-        order = [spec["model"]["vocab"][m] for m in merged]
-        if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"] or order != sorted(order):
-            raise ValueError("a byte-level BPE vocabulary in the order of its merges, without a normalizer, is needed")
+        ids = ranks(json.loads(byte_bpe))
         second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         as_bytes = lambda piece: bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
-        first_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
+        first_bytes = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
             first_bytes[i] = token
         second_bytes = [as_bytes(second.id_to_piece(i)) for i in range(second.get_piece_size())]
         labels = [f"{mark}{i}" for marks, size in ((";,", len(first_bytes)), ("|,", len(second_bytes))) for mark in marks for i in range(size)]
-        return Tokenizers(tiktoken.Encoding("given", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}), second,
+        return Tokenizers(tiktoken.Encoding("given", pat_str=PIECES, mergeable_ranks=ids, special_tokens={}), second,
                           pa.array(first_bytes, pa.large_binary()), pa.array(second_bytes, pa.large_binary()), pa.array(labels, pa.large_string()))
 
     def encode(self, texts: list[str]) -> list[tuple[pa.Array, pa.Array]]:

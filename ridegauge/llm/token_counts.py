@@ -24,10 +24,8 @@ import json
 import re
 import sys
 import unicodedata
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pandas as pd
 from pyspark import Broadcast
@@ -53,6 +51,9 @@ LETTER, NUMBER = rf"[^\W\d_{OTHER_NUMBERS}]", rf"[\d{OTHER_NUMBERS}]"
 PIECES = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?(?:[^\w{SPACE}]|_)+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: A single space between other characters belongs to the piece after it, so texts can be read word by word.
+SURE_SPACE = re.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+AT_EDGE = re.compile(rf"[{SPACE}]|[^{SPACE}](?s:.*)[{SPACE}]\Z")
 #: White space after another character always starts a piece.
 SURE_START = re.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 CHUNK = 1 << 18
@@ -77,10 +78,34 @@ class ChunkMap:
     tail: str | None = None
 
 
-class Transducer(dict):
-    """Maps a piece of text to its token count; counts of pieces seen are kept, up to a bound."""
+class Recent(dict):
+    """Answers of ``ask`` by text, the latest ones kept: when ``most`` are held, those not asked for since the last time go."""
 
-    MOST_PIECES, MOST_PAIRS = 500_000, 500_000
+    def __init__(self, ask: Callable[[str], int], most: int) -> None:
+        self.ask, self.most, self.older = ask, most, {}
+
+    def __missing__(self, text: str) -> int:
+        found = self.older.get(text)
+        if found is None:
+            found = self.ask(text)
+        if len(text) <= LONGEST_KEPT:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[text] = found
+        return found
+
+
+#: Longer pieces and words are read each time, so that few of them can't fill the memory.
+LONGEST_KEPT = 64
+#: Stands for a word that can't be counted by itself; larger than any count.
+NO_WORD = 1 << 60
+
+
+class Transducer:
+    """Token counts of texts; counts of pieces and words seen lately are kept."""
+
+    MOST_PIECES, MOST_PAIRS = 400_000, 1_000_000
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
@@ -96,11 +121,19 @@ class Transducer(dict):
         self._tokens = {as_bytes(t) for t in model["vocab"] if t not in self.special}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self._rank = {(as_bytes(a), as_bytes(b)): i for i, (a, b) in enumerate(pairs)}
+        #: The merge that makes each token: its place in the order of merges, and the two parts.
+        self._made: dict[bytes, tuple[int, bytes, bytes]] = {}
+        for (a, b), i in self._rank.items():
+            self._made.setdefault(a + b, (i, a, b))
         self._begins = {t[:i] for t in self._tokens for i in range(1, len(t) + 1)}
+        self._longest = max(map(len, self._tokens))
         self._fits: dict[tuple[bytes | None, bytes], bool] = {}
+        self._pieces = Recent(lambda piece: self._last(piece.encode("utf-8", "surrogatepass")), self.MOST_PIECES)
+        #: Tokens of a space and the word after it.
+        self._words = Recent(lambda word: NO_WORD if not word or AT_EDGE.match(word) else self._read_all(" " + word), self.MOST_PIECES)
 
     def _encode(self, data: bytes) -> list[bytes]:
-        """BPE by its definition; used on one token or two neighbours only."""
+        """BPE by its definition; used on single tokens only."""
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
             rank, i = min((self._rank.get(pair, len(self._rank)), i) for i, pair in enumerate(zip(parts, parts[1:])))
@@ -109,14 +142,34 @@ class Transducer(dict):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _stay_apart(self, a: bytes, b: bytes) -> bool:
+        """Whether BPE never merges across the border of two neighbouring tokens.
+
+        The merges that made both are taken back from the last one on. Each time, the parts
+        that meet at the border could have merged before either went into a larger part.
+        """
+        rank, made, single, before = self._rank, self._made, (-1, b"", b""), len(self._rank)
+        while True:
+            if rank.get((a, b), before) < before:
+                return False
+            (made_a, _, right), (made_b, left, _) = made.get(a, single), made.get(b, single)
+            if made_a == made_b == -1:
+                return True
+            # Of equal merges the one further left comes first.
+            if made_a > made_b:
+                a, before = right, made_a
+            else:
+                b, before = left, made_b + 1
+
     def _follows(self, before: bytes | None, token: bytes) -> bool:
-        whole = [token] if before is None else [before, token]
-        self._fits[before, token] = fits = self._encode(b"".join(whole)) == whole
+        if len(self._fits) >= self.MOST_PAIRS:
+            self._fits.clear()
+        self._fits[before, token] = fits = self._encode(token) == [token] if before is None else self._stay_apart(before, token)
         return fits
 
-    def read(self, piece: bytes) -> list[int]:
-        """The token count of a piece after each of its bytes, from none on."""
-        last, counts, start = [None], [0], 0
+    def read(self, piece: bytes) -> Iterator[int]:
+        """The token count of a piece after each of its bytes; only as much of the way is kept as a token is long."""
+        last, counts, start, gone = [None], [0], 0, 0
         begins, tokens, fits = self._begins, self._tokens, self._fits
         for end in range(1, len(piece) + 1):
             while piece[start:end] not in begins:
@@ -124,23 +177,34 @@ class Transducer(dict):
             for cut in range(start, end):
                 token = piece[cut:end]
                 if token in tokens:
-                    pair = last[cut], token
+                    pair = last[cut - gone], token
                     if fits.get(pair) or pair not in fits and self._follows(*pair):
                         break
             last.append(token)
-            counts.append(counts[cut] + 1)
-        return counts
-
-    def __missing__(self, piece: str) -> int:
-        if len(self) >= self.MOST_PIECES:
-            self.clear()
-        if len(self._fits) >= self.MOST_PAIRS:
-            self._fits.clear()
-        self[piece] = count = self.read(piece.encode("utf-8", "surrogatepass"))[-1]
+            counts.append(counts[cut - gone] + 1)
+            yield counts[-1]
+            if len(last) > 4096 + self._longest:
+                gone += 4096
+                del last[:4096], counts[:4096]
+
+    def _last(self, piece: bytes) -> int:
+        if piece in self._tokens and self._fits.get((None, piece), False):
+            return 1
+        count = 0
+        for count in self.read(piece):
+            pass
         return count
 
+    def _read_all(self, text: str) -> int:
+        return sum(map(self._pieces.__getitem__, PIECES.findall(text)))
+
     def _plain(self, text: str) -> int:
-        return sum(map(self.__getitem__, PIECES.findall(text)))
+        first, *words = text.split(" ")
+        count = sum(map(self._words.__getitem__, words))
+        if count < NO_WORD and (not first or not AT_EDGE.match(first[-1])) and (first or not words):
+            return self._read_all(first) + count
+        first, *words = SURE_SPACE.split(text)
+        return self._read_all(first) + sum(self._words[w] if w and not AT_EDGE.match(w) else self._read_all(" " + w) for w in words)
 
     def closed(self, text: str) -> int:
         """Tokens of a text that starts and ends at sure starts; a special string is one token."""
@@ -175,64 +239,6 @@ class Transducer(dict):
             maps = [self.joined(a, b) for a, b in zip(maps[::2], maps[1::2])] + odd
         return self.closed(maps[0].head) + maps[0].tokens + self.closed(maps[0].tail or "")
 
-    def _parts(self, text: str) -> list[str]:
-        """The pieces and special strings of a text in their order."""
-        parts, at = [], 0
-        for special in self._special.finditer(text) if self._special else ():
-            parts += [*PIECES.findall(text, at, special.start()), special[0]]
-            at = special.end()
-        return parts + PIECES.findall(text, at)
-
-    def _split(self, piece: str, most: int) -> Iterator[str]:
-        """A long piece in parts that each take as many characters as ``most`` tokens hold."""
-        at = 0
-        while at < len(piece):
-            size = 4 * most
-            while (counts := self.read(piece[at:at + size].encode("utf-8", "surrogatepass")))[-1] <= most and at + size < len(piece):
-                size *= 2
-            ends = accumulate(len(c.encode("utf-8", "surrogatepass")) for c in piece[at:at + size])
-            length = max(i for i, end in enumerate(ends, 1) if counts[end] <= most)
-            yield piece[at:at + length]
-            at += length
-
-    def _cut(self, text: str, most: int) -> Iterator[tuple[str, int]]:
-        count = lambda parts: [1 if p in self.special else self[p] for p in parts] if self.special else list(map(self.__getitem__, parts))
-        parts = self._parts(text)
-        counts = count(parts)
-        if sum(counts) <= most:
-            yield text, sum(counts)
-            return
-        split = max(counts) > most
-        if split:
-            parts = [p for part, n in zip(parts, counts) for p in (self._split(part, most) if n > most else [part])]
-            counts = count(parts)
-        upto, at = [0, *accumulate(counts)], 0
-        while at < len(parts):
-            end = bisect_right(upto, upto[at] + most) - 1
-            n = upto[end] - upto[at]
-            # White space at the end of a text, and the rest of a split piece, may be encoded in another way than inside it.
-            if split or parts[end - 1].isspace():
-                while (n := self.closed("".join(parts[at:end]))) > most:
-                    end -= 1
-            yield "".join(parts[at:end]), n
-            at = end
-
-    def cut(self, text: str | None, most: int, chunk: int = CHUNK) -> Iterator[tuple[str, int]]:
-        """Texts of at most ``most`` tokens that add up to the given one, each with its token count.
-
-        Words stay whole unless one alone has more tokens. A character can take four tokens,
-        so ``most`` must be at least 4. An empty text or a null is one empty text.
-        """
-        if most < 4:
-            raise ValueError("texts can't be cut to fewer than 4 tokens")
-        text, at, size = text or "", 0, chunk
-        while at + size < len(text):
-            *done, _ = self._cut(text[at:at + size], most)
-            yield from done
-            at += sum(len(t) for t, _ in done)
-            size = chunk if done else 2 * size
-        yield from self._cut(text[at:], most)
-
 
 _compiled: dict[int, Transducer] = {}
 

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.llm.checkpoints import saved
+
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "digits", "hyphens", "parameters",
             "entropy", "suffix_blocked", "suffix_urls")
 
@@ -84,7 +86,9 @@ def judged(pages: DataFrame, rules: Sequence[tuple[str, bool]], sample_rows: int
         ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_urls"))
     rows = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_urls": 0.0})
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    sample = vectors.transform(rows.where("label is not null").orderBy(F.xxhash64("url"), "url", "page_id").limit(sample_rows))
+    chosen = rows.where("label is not null").orderBy(F.xxhash64("url"), "url", "page_id").limit(sample_rows)
+    # Saved, as the trees read it many times.
+    sample = vectors.transform(saved(chosen.select("label", *FEATURES)))
     seen = {r["label"] for r in sample.select("label").distinct().collect()}
     if len(seen) == 2:
         model = GBTClassifier(maxIter=rounds, maxDepth=4, seed=7).fit(sample.select("features", "label"))

@@ -16,7 +16,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 import rows
 
 from ridegauge.llm import (components, decontamination, length_buckets, license_scan, quality_classifier, quality_rules,
-                           simhash, token_counts)
+                           simhash, token_counts, token_cuts)
 
 WHITE = r"[^\x20\x09-\x0D]+"
 ALNUM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,7 +36,7 @@ def plain_fingerprint(text):
 
 
 def plain_groups(marks, distance):
-    """Smallest id reachable from each id over links between near fingerprints."""
+    """Smallest id reachable from each id over links between near fingerprints and rows that share an id."""
     group = {i: i for i, _ in marks if i is not None}
     by_id = [(i, m) for i, m in marks if i is not None]
     changed = True
@@ -61,6 +61,13 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
             assert r.component_id == expected[r[0]]
 
 
+def test_rows_that_share_an_id_share_their_group(spark):
+    a, b, c = ("".join(f"{word}{i} " for i in range(40)) for word in ("river", "stone", "light"))
+    given = [(5, a), (5, b), (2, a), (9, b), (9, c), (7, c), (None, c), (8, None), (8, "x")]
+    got = simhash.near_duplicates(rows.documents(spark, given)).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter({(5, 2): 2, (2, 2): 1, (9, 2): 2, (7, 2): 1, (None, 2): 1, (8, 8): 2})
+
+
 def test_trie_join_finds_every_near_pair_even_in_crowded_subtrees(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 12, dtype=np.uint64)
@@ -145,12 +152,14 @@ def plain_contamination(text, items, size=10):
 
 
 def test_contamination_matches_every_window(spark):
-    given = [(i, t) for i, t in {i: t for i, t in rows.texts() if len(t or "") < 10_000}.items() if i is not None]
+    given = [(i, t) for i, t in rows.texts() if len(t or "") < 10_000]
     long = [t for _, t in given if len(re.findall(ALNUM, lower(t))) > 30]
+    given += [(5, long[0]), (5, long[1]), (None, long[1])]
     items = [(1, long[0]), (2, " ".join(long[1].split()[5:25])), (3, "cc BY"), (4, ""), (5, None), (6, "light cold 42"), (7, long[0]), (10, "one")]
     table = spark.createDataFrame(items, "item_id int, text string")
     got = decontamination.contamination(rows.documents(spark, given), table).collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in got} == {i: plain_contamination(t, items) for i, t in given}
+    key = lambda i, n, hit, found: (i, n, hit, tuple(found))
+    assert Counter(key(r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in got) == Counter(key(i, *plain_contamination(t, items)) for i, t in given)
     none = decontamination.contamination(rows.documents(spark, given), table.where("item_id = 4")).collect()
     assert len(none) == len(given) and not any(r.n_hit for r in none)
 
@@ -213,11 +222,12 @@ def test_cut_texts_have_exact_counts_and_add_up():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = tokenizers.Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as f:
-        transducer = token_counts.Transducer(f.read())
-    odd = ["qzx" * 900, "a\n\n\nb  \n c\t\td " * 40, "=" * 700 + "'s" * 50, "日本語のテキスト🙂" * 60, "x <|endoftext|>y" * 30, " " * 900 + "b", "", None]
+        cutter = token_cuts.Cutter(f.read())
+    odd = ["qzx" * 900, "a\n\n\nb  \n c\t\td " * 40, "=" * 700 + "'s" * 50, "日本語のテキスト🙂" * 60, "x <|endoftext|>y" * 30, " " * 900 + "b", "", None,
+           "é \xa0 ü\u3000 ß " * 90, "один два\n три " * 60, "🙂" * 90 + " " + "🙂" * 90]
     for text in odd + [t for _, t in rows.texts() if len(t or "") < 10_000]:
-        for most, chunk in ((4, 1 << 18), (7, 64), (50, 1 << 18), (50, 300)):
-            cut = list(transducer.cut(text, most, chunk))
+        for most in (4, 7, 50):
+            cut = list(cutter.cut(text, most))
             assert "".join(t for t, _ in cut) == (text or "")
             assert all(n == len(library.encode(t, add_special_tokens=False).ids) <= most for t, n in cut)
 
