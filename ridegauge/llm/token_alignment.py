@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,10 +33,12 @@ from ridegauge.llm.token_cuts import PIECES, ranks
 
 #: Characters aligned at a time; a longer text is aligned by itself.
 CHARACTERS = 1 << 18
+#: Links whose pairs are counted or looked up at a time.
+LINKS = 1 << 18
 #: Id pairs whose counts every task gets, at most.
 FREQUENT = 1 << 19
 #: Distinct id pairs that a task counts before it passes them on.
-PAIRS = 1 << 20
+PAIRS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -128,16 +130,16 @@ def aligned(tokenizers: Tokenizers, texts: list[str | None]) -> pa.Table:
                      "a": lists[0], "b": lists[1]})
 
 
-def _parts(texts: list[str | None]) -> Iterator[slice]:
-    """Ranges of texts of ``CHARACTERS`` together, or one longer text."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > CHARACTERS:
-            yield slice(start, i)
-            start, size = i, 0
-        size += len(text or "")
-    if start < len(texts):
-        yield slice(start, len(texts))
+def _blocks(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in blocks whose ``sizes`` add up to about ``most``, or one row that is larger."""
+    for batch in batches:
+        upto = np.cumsum(pc.fill_null(sizes(batch), 0).to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = upto[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(upto, before + most, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 _loaded: dict[int, Tokenizers] = {}
@@ -157,7 +159,7 @@ def _pair_counts(links: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in _blocks(batches, lambda batch: pc.list_value_length(batch["a"]), LINKS):
             pairs = pa.table({c: pc.list_flatten(batch[c]) for c in ("a", "b")})
             found = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             if held is not None:
@@ -203,13 +205,11 @@ def alignment(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> Dat
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(files.value)
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in _parts(texts):
-                found = aligned(tokenizers, texts[part])
-                for c in ("row", "doc_id"):
-                    found = found.append_column(c, batch[c].slice(part.start, part.stop - part.start))
-                yield from found.to_batches()
+        for block in _blocks(batches, lambda batch: pc.utf8_length(batch["text"]), CHARACTERS):
+            found = aligned(tokenizers, block["text"].to_pylist())
+            for c in ("row", "doc_id"):
+                found = found.append_column(c, block[c])
+            yield from found.to_batches()
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     links = stored(rows.mapInArrow(align, "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, a array<int>, b array<int>, row bigint, doc_id bigint"))
@@ -225,7 +225,7 @@ def alignment(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> Dat
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, number, most = known.value
-        for batch in batches:
+        for batch in _blocks(batches, lambda batch: pc.list_value_length(batch["a"]), LINKS):
             a, b = (pc.list_flatten(batch[c]).to_numpy(zero_copy_only=False) for c in ("a", "b"))
             row = pc.list_parent_indices(batch["a"]).to_numpy()
             pair = a.astype(np.int64) << 32 | b

@@ -8,6 +8,8 @@ import re
 import sys
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
@@ -68,16 +70,18 @@ def test_alignment_matches_the_libraries(spark, monkeypatch):
     assert sum(r.n_a == 0 for r in got) < len(got) / 3
 
 
-def test_parts_of_a_batch_and_empty_tables(spark, monkeypatch):
+def test_blocks_of_a_batch_and_empty_tables(spark):
     docs = rows.documents(spark)
-    whole = Counter(map(tuple, token_alignment.alignment(docs, *FILES).collect()))
-    monkeypatch.setattr(token_alignment, "CHARACTERS", 100)
-    assert [s for s in token_alignment._parts(["a" * 60, None, "b" * 60, "c" * 500, ""])] == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 5)]
+    whole = Counter((r.n_a, r.groups_sha256) for r in token_alignment.alignment(docs, *FILES).collect())
+    size = lambda batch: pc.utf8_length(batch["text"])
+    batch = lambda texts: pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    cut = token_alignment._blocks(iter([batch(["a" * 60, None, "b" * 60, "c" * 500, ""]), batch([])]), size, 100)
+    assert [len(b) for b in cut] == [2, 1, 1, 1]
     with open(FILES[0], encoding="utf-8") as bpe, open(FILES[1], "rb") as pieces:
         tokenizers = token_alignment.Tokenizers.load(bpe.read(), pieces.read())
-    texts = [t for _, t in rows.texts()]
     found = Counter()
-    for part in token_alignment._parts(texts):
-        found.update(zip(*(token_alignment.aligned(tokenizers, texts[part])[c].to_pylist() for c in ("n_a", "groups_sha256"))))
-    assert found == Counter((r[1], r[7]) for r in whole.elements())
+    for block in token_alignment._blocks(iter([batch([t for _, t in rows.texts()])]), size, 100):
+        table = token_alignment.aligned(tokenizers, block["text"].to_pylist())
+        found.update(zip(table["n_a"].to_pylist(), table["groups_sha256"].to_pylist()))
+    assert found == whole
     assert token_alignment.alignment(docs.limit(0), *FILES).count() == 0
