@@ -5,8 +5,8 @@ that it has in the licence templates. A match votes for a diagonal, the
 document's position less the template's. A template quoted word for word puts
 all of its votes on one diagonal; small edits move the later votes to a
 neighbouring one, so diagonals close by are merged. A merged span counts when
-enough of the template's runs voted for it and it isn't much longer than the
-template.
+it holds enough of the template's runs, each counted once however often the
+span repeats it, and isn't much longer than the template.
 
 All work is done by Spark SQL functions. Templates are given in the call, so
 the side that Spark broadcasts is as small as that list.
@@ -22,18 +22,41 @@ from pyspark.sql import functions as F
 #: Phrases that are reported wherever their words stand, and their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Opening sentences of common licences, and their labels.
+#: Characteristic passages of common licences, and their labels.
 TEMPLATES = (
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files, to deal in the Software without restriction", "mit"),
+    ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+     "the Software", "mit"),
+    ("The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to "
+     "the warranties of merchantability, fitness for a particular purpose and noninfringement", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies", "isc"),
     ("Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the "
      "License. You may obtain a copy of the License at", "apache-2.0"),
+    ("Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+     "an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied", "apache-2.0"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
      "the following conditions are met", "bsd"),
+    ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+     "disclaimer in the documentation and/or other materials provided with the distribution", "bsd"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission", "bsd"),
     ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
      "Public License as published by the Free Software Foundation", "gpl"),
+    ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+     "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE", "gpl"),
+    ("You should have received a copy of the GNU General Public License along with this program", "gpl"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation", "lgpl"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2.0"),
+    ("This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+     "compile, sell, or distribute this software", "unlicense"),
+    ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+     "liable for any damages arising from the use of this software", "zlib"),
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
     ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
      "this work", "cc0"),
 )
@@ -86,13 +109,13 @@ def _spans(docs: DataFrame, templates: DataFrame, sizes: Sequence[int]) -> DataF
     votes = (placed.join(F.broadcast(templates), (placed["hash"] == templates["hash"]) & (run == templates["run"]), "left")
              .where("template is not null or size_at = 0 and coalesce(place, 0) = 0")
              .groupBy(*source, "template", "label", "phrase", "length", "n_runs", (F.col("place") - F.col("offset")).alias("diagonal"))
-             .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")))
+             .agg(F.count("*").alias("votes"), F.collect_set("offset").alias("offsets"), F.min("place").alias("first"), F.max("place").alias("last")))
     key = "partition by row, template order by diagonal, first"
     merged = (votes.withColumn("new", F.expr(f"coalesce(phrase or diagonal - lag(diagonal) over ({key}) > {NEAR}, true)"))
               .withColumn("span", F.expr(f"sum(int(new)) over ({key})"))
               .groupBy(*source, "template", "label", "phrase", "length", "n_runs", "span")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last")))
-    found = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
+              .agg(F.sum("votes").alias("votes"), F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("held"), F.min("first").alias("start"), F.max("last").alias("last")))
+    found = F.col("held") / F.col("n_runs")
     quoted = (found >= SHARE) & F.expr(f"last - start <= length + 2 * {NEAR}")
     fits = F.when(F.col("phrase"), F.col("votes") == F.col("n_runs")).otherwise(quoted)
     return merged.select(*source, "label", "phrase", "start", F.when(fits, found).alias("found"))

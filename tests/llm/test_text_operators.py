@@ -184,6 +184,19 @@ def test_license_phrases_and_quoted_templates(spark):
     assert len(quoted) == 2 and all(r.labels == "mit" and 0.6 <= r.score <= 1 for r in quoted)
 
 
+def test_passages_from_the_middle_of_a_licence(spark):
+    # Made-up texts around quoted, slightly edited licence passages, and near misses.
+    warranty = next(t for t, label in license_scan.TEMPLATES if label == "apache-2.0" and t.startswith("Unless"))
+    edited = warranty.replace("applicable law", "the law").replace("either express", "express")
+    start = " ".join(warranty.split()[:9])
+    given = [(1, f"once upon a time {edited} and so on"), (2, start), (3, f"{start} " * 5), (4, " ".join(reversed(warranty.split()))),
+             (5, "this work is licensed under a creative commons attribution sharealike 4 0 international license")]
+    got = {r.doc_id: r for r in license_scan.license_scan(rows.documents(spark, given)).collect()}
+    assert got[1].labels == "apache-2.0" and got[1].base_labels == "" and 0.6 <= got[1].score < 1
+    assert all(got[i].labels == "" and got[i].score == 0 for i in (2, 3, 4))
+    assert "cc-by-sa" in got[5].labels.split(",")
+
+
 def test_length_boundaries_are_optimal():
     from itertools import combinations
     rng = np.random.default_rng(1)
