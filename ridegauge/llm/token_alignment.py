@@ -7,7 +7,7 @@ on the place of their ends, with gaps filled from the next token, lists all link
 
 The work is done on Arrow tables: token lists are flattened with their parents,
 cumulative sums of token sizes give the ends, and an Acero hash join matches
-them. A task counts its id pairs with ``Table.group_by``, and Spark adds the
+them. The same task counts its id pairs with ``Table.group_by``, and Spark adds the
 counts up. Counts of the most frequent pairs, a bounded number, are sent to all
 tasks; links of other pairs are joined with their counts by Spark.
 """
@@ -37,6 +37,8 @@ CHARACTERS = 1 << 18
 LINKS = 1 << 18
 #: Id pairs whose counts every task gets, at most.
 FREQUENT = 1 << 19
+#: Links in one stored row, at most, so that rows read together stay small.
+ROW_LINKS = 128
 #: Distinct id pairs that a task counts before it passes them on.
 PAIRS = 1 << 18
 
@@ -154,25 +156,19 @@ def _tokenizers(files: tuple[str, bytes]) -> Tokenizers:
     return _loaded[key]
 
 
-def _pair_counts(links: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``count`` of every id pair that is linked anywhere."""
+def _grouped(pairs: pa.Table) -> pa.Table:
+    """``count`` added up for each ``a`` and ``b``."""
+    found = pairs.group_by(["a", "b"], use_threads=False).aggregate([("count", "sum")])
+    return found.select(["a", "b", "count_sum"]).rename_columns(["a", "b", "count"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _blocks(batches, lambda batch: pc.list_value_length(batch["a"]), LINKS):
-            pairs = pa.table({c: pc.list_flatten(batch[c]) for c in ("a", "b")})
-            found = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            if held is not None:
-                both = pa.concat_tables([held, found])
-                found = both.group_by(["a", "b"], use_threads=False).aggregate([("count_all", "sum")]).rename_columns(["a", "b", "count_all"])
-            held = found
-            if held.num_rows >= PAIRS:
-                yield from held.rename_columns(["a", "b", "count"]).to_batches()
-                held = None
-        if held is not None:
-            yield from held.rename_columns(["a", "b", "count"]).to_batches()
 
-    return links.select("a", "b").mapInArrow(count, "a int, b int, count bigint").groupBy("a", "b").agg(F.sum("count").alias("count"))
+def _in_rows(columns: dict[str, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Ranges of flat columns as lists of at most ``ROW_LINKS`` values, at least one for each range, and the range of each."""
+    number = np.maximum(1, -(-(ends - starts) // ROW_LINKS))
+    of = np.repeat(np.arange(len(starts)), number)
+    nth = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
+    offsets = pa.array(np.r_[starts[of] + nth * ROW_LINKS, ends[-1:]] if len(of) else [0], pa.int32())
+    return of, {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
 
 
 def _frequent(counts: DataFrame) -> DataFrame:
@@ -204,16 +200,42 @@ def alignment(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> Dat
         files = spark.sparkContext.broadcast((bpe.read(), pieces.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(files.value)
+        tokenizers, counted = _tokenizers(files.value), None
+        schema = pa.schema([*((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")), ("groups_sha256", pa.string()),
+                            *((c, pa.list_(pa.int32())) for c in ("a", "b")), ("count", pa.list_(pa.int64())), ("row", pa.int64()), ("doc_id", pa.int64())])
+
+        def stored_rows(columns: dict[str, pa.Array], size: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+        def counts(pairs: pa.Table) -> pa.RecordBatch:
+            flat = {c: pairs[c].to_numpy() for c in ("a", "b", "count")}
+            of, lists = _in_rows(flat, np.zeros(1, int), np.array([len(pairs)]))
+            return stored_rows(lists, len(of))
+
         for block in _blocks(batches, lambda batch: pc.utf8_length(batch["text"]), CHARACTERS):
             found = aligned(tokenizers, block["text"].to_pylist())
-            for c in ("row", "doc_id"):
-                found = found.append_column(c, block[c])
-            yield from found.to_batches()
+            flat = {c: found[c].combine_chunks().flatten().to_numpy() for c in ("a", "b")}
+            sizes = pc.list_value_length(found["a"]).to_numpy()
+            of, lists = _in_rows(flat, np.cumsum(sizes) - sizes, np.cumsum(sizes))
+            # A document's figures stand in its first row only.
+            first = pa.array(np.where(np.r_[True, of[1:] != of[:-1]], of, -1), mask=np.r_[False, of[1:] == of[:-1]])
+            told = {c: found[c].combine_chunks().take(first) for c in ("n_a", "n_b", "n_groups", "groups_sha256")}
+            yield stored_rows(lists | told | {"n_links": pa.array(sizes.astype(np.int64)).take(first), "row": block["row"].take(pa.array(of)),
+                                              "doc_id": block["doc_id"].take(pa.array(of))}, len(of))
+            pairs = _grouped(pa.table(flat | {"count": np.ones(len(flat["a"]), np.int64)}))
+            counted = pairs if counted is None else _grouped(pa.concat_tables([counted, pairs]))
+            if len(counted) >= PAIRS:
+                yield counts(counted)
+                counted = None
+        if counted is not None:
+            yield counts(counted)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    links = stored(rows.mapInArrow(align, "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, a array<int>, b array<int>, row bigint, doc_id bigint"))
-    counts = stored(_pair_counts(links))
+    found = stored(rows.mapInArrow(align, "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
+                                          "a array<int>, b array<int>, count array<bigint>, row bigint, doc_id bigint"))
+    links = found.where("row is not null")
+    counts = found.where("row is null").select(F.inline(F.arrays_zip("a", "b", "count"))).groupBy("a", "b").agg(F.sum("count").alias("count"))
+    counts = stored(counts)
     best = np.zeros(1 << 16, np.int64)
     for b, most in counts.groupBy("b").agg(F.max("count")).collect():
         best = np.pad(best, (0, max(0, b + 1 - len(best))))
@@ -246,5 +268,5 @@ def alignment(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> Dat
     rare = found.where("a >= 0").join(counts, ["a", "b"]).select(
         "row", (F.col("count") == F.col("best")).cast("bigint").alias("n_best"), F.col("count").alias("count_sum"))
     sums = whole.unionByName(rare).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    told = links.select("row", "doc_id", "n_a", "n_b", "n_groups", F.size("a").cast("bigint").alias("n_links"), "groups_sha256")
+    told = links.where("n_a is not null").select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
     return told.join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
