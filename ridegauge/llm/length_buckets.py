@@ -76,7 +76,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, max_length: int) -> DataFrame:
 
 
 def _bucket(length: Column, ends: list[int]) -> Column:
-    return F.coalesce(*[F.when(length <= end, F.lit(end)) for end in ends], F.lit(0))
+    # Without rows there are no ends. Spark then works out later steps for the last value alone, and divides by it.
+    return F.coalesce(*[F.when(length <= end, F.lit(end)) for end in ends], F.lit(1))
 
 
 def batches(docs: DataFrame, tokenizer_file: str, buckets: int = 16, batch_tokens: int = 65_536,

@@ -9,7 +9,9 @@ from collections import Counter
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 sys.path.insert(0, os.path.dirname(__file__))
 import corpus_pipeline
+import pytest
 import rows
+from pyspark.sql import functions as F
 
 
 def test_stages_keep_columns_and_filter(spark, sf001):
@@ -24,6 +26,26 @@ def test_stages_keep_columns_and_filter(spark, sf001):
     assert batched.select("doc_id").distinct().count() == docs.count()
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.quality_rules_stage, corpus_pipeline.quality_classifier_stage])
+def test_quality_stages_judge_texts_whatever_the_ids(spark, sf001, stage):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType))
+    kept = stage(spark, docs.unionByName(unnamed), sf001).cache()
+    texts = [Counter(r.text for r in kept.where(which).select("text").collect()) for which in ("doc_id is null", "doc_id is not null")]
+    assert texts[0] == texts[1]
+    share = lambda quality: docs.join(labels.where(f"quality = {quality}"), "doc_id", "left_semi")
+    good, bad = (kept.join(share(q), "doc_id", "left_semi").count() / share(q).count() for q in (1, 0))
+    assert good >= 0.97 and bad <= 0.1
+
+
+def test_empty_tables_give_no_batches(spark, tmp_dir):
+    columns = {"documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+               "labels": "doc_id bigint, quality int, toxic int", "benchmark": "item_id bigint, text string"}
+    for name, schema in columns.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert corpus_pipeline.run(spark, tmp_dir).count() == 0
+
+
 def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = ("".join(f"{word}{i} " for i in range(40)) for word in ("river", "stone", "light", "rain"))
     given = [(5, a), (5, a), (3, a), (None, a), (None, b), (None, b), (7, c), (7, d), (6, d)]
