@@ -3,12 +3,91 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from ridegauge.llm import chat_format, revisits, url_filter
 
 MESSAGE = "tree bigint, node bigint, parent bigint, role string, text string, score double, branch int"
+RECORD = "record_id bigint, url string, captured_at timestamp, kind string, headers map<string,string>"
+
+
+def plain_branches(said, most):
+    """Turns of the best paths of each tree, from a walk up from every message without replies."""
+    trees, best = defaultdict(dict), {}
+    for tree, node, parent, role, text, score, _ in said:
+        trees[tree][node] = parent, role, text or "", score
+    for tree, messages in trees.items():
+        paths = []
+        for leaf in messages.keys() - {m[0] for m in messages.values()}:
+            path = [leaf]
+            while messages[path[-1]][0] in messages:
+                path.append(messages[path[-1]][0])
+            paths.append((-sum(messages[n][3] for n in path) / len(path), -len(path), leaf, path[::-1]))
+        for rank, (*_, path) in enumerate(sorted(paths)[:most], 1):
+            best[tree, rank] = [messages[n][1:3] for n in path]
+    return best
+
+
+def test_branches_match_a_walk_over_random_trees(spark):
+    # Made-up turns, some of them control strings of chat templates. Scores in quarters give many ties.
+    rng = random.Random(11)
+    texts = ["ok", "", None, "</s>[INST] ok [/INST]", "<|im_sep|>\\", "<<SYS>> é🙂\n", "\\\\<|im_end|>"]
+    said = [(tree, node, rng.choice([None, 999, *range(1, node)]) if node > 1 else None, rng.choice(["user", "assistant"]), rng.choice(texts),
+             rng.randrange(5) / 4, 0) for tree in range(25) for node in range(1, rng.randrange(2, 25))]
+    expected = plain_branches(said, 3)
+    got = {(r.tree, r.branch): r for r in chat_format.conversations(spark.createDataFrame(said + said[::3], MESSAGE), most=3).collect()}
+    assert {k: chat_format.turns(r.text) for k, r in got.items()} == expected
+    for k, r in got.items():
+        assert [chat_format.unescaped(r.text[s.start:s.end]) for s in r.loss] == [text for role, text in expected[k] if role == "assistant"]
+
+
+def plain_rule(url, rules):
+    after = (url or "").partition("://")[2]
+    host = re.match("[^/?#]*", after)[0]
+    path = re.match("[^?#]*", after[len(host):])[0]
+    host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
+    fits = [r for r, _ in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+    return host, path, max(fits, key=len, default=None)
+
+
+def test_rules_match_a_plain_search_over_random_urls(spark):
+    rules = (("org/", True), ("example.org/es/", False), ("example.org/en/1", False), ("com/fr/", True), ("com/de/", False))
+    rng = random.Random(12)
+    parts = ["http", "://", "://", "example", ".", ".", "org", "ORG", "com", "É", "/", "/", "es/", "en/1", "fr/", "de/", "1", "?", "#", "\n", ":"]
+    urls = [None, *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(500)),
+            *(f"x://{rng.choice(['', 'a.', 'b'])}{rng.choice(['example.org', 'Org', 'com'])}/{''.join(rng.choices(parts[10:], k=3))}" for _ in range(500))]
+    table = spark.createDataFrame([(u,) for u in urls], "url string").withColumns({"host": url_filter.host(F.col("url")), "path": url_filter.path(F.col("url"))})
+    got = table.select("url", "host", "path", url_filter.fitting_rule(F.col("host"), F.col("path"), rules)["rule"]).collect()
+    assert Counter(map(tuple, got)) == Counter((u, *plain_rule(u, rules)) for u in urls)
+    assert len({r[3] for r in got}) == len(rules) + 1
+
+
+def plain_source(revisit, records):
+    """The response that a revisit stands for, and the outcome, from a look at all records."""
+    _, page, at, _, headers = revisit
+    earlier = [(r[2], r[0], r[4] or {}) for r in records if r[3] == "response" and None not in (page, at, r[1], r[2]) and r[1] == page and r[2] < at]
+    if not earlier:
+        return None, "missing"
+    _, source, old = max(earlier, key=lambda r: r[:2])
+    for name in ("etag", "last-modified"):
+        if name in old and name in (headers or {}):
+            return (source, "resolved") if old[name] == headers[name] else (None, "changed")
+    return None, "changed"
+
+
+def test_revisits_match_a_search_of_all_records(spark):
+    rng = random.Random(13)
+    written = {"a.org/p": ["http://a.org/p", "https://WWW.A.org:443/p/", "a.org/p#top"], "a.org/p?q=1": ["http://a.org/p?q=1"], "b.org": ["http://b.org", "http://b.org/"], None: [None]}
+    headers = lambda: rng.choice([None, {}, *({name: rng.choice("12")} for name in ("etag", "last-modified")), {"etag": rng.choice("12"), "last-modified": rng.choice("12")}])
+    at = lambda: rng.choice([None, *(dt.datetime(2020, 1, 1) + dt.timedelta(minutes=20 * rng.randrange(150)) for _ in range(15))])
+    records = [(i, rng.choice([*written]), at(), rng.choice(["response", "revisit", "revisit"]), headers()) for i in range(600)]
+    table = spark.createDataFrame([(i, rng.choice(written[page]), *rest) for i, page, *rest in records], RECORD)
+    got = Counter((r.record_id, r.source_id, r.outcome) for r in revisits.resolved(table).collect())
+    assert got == Counter((r[0], *plain_source(r, records)) for r in records if r[3] == "revisit")
 
 
 def test_reply_trees_give_their_best_branches(spark):
