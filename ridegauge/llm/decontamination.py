@@ -95,7 +95,7 @@ def _corpus_counts(texts: DataFrame, keys: DataFrame, sizes: list[int]) -> DataF
 
 def _places(texts: DataFrame, keys: DataFrame, sizes: list[int], window: int) -> DataFrame:
     """A row for each text with its word count, and one for each place of a sought shingle with the words around it."""
-    table = _bit_table(keys)
+    table, id_type = _bit_table(keys), texts.schema["id"].dataType.simpleString()
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,10 +110,11 @@ def _places(texts: DataFrame, keys: DataFrame, sizes: list[int], window: int) ->
                     rows.append((row, id_, len(words), key, place, first, near.decode("utf-8", "surrogatepass")))
             # Through floats, which pandas takes for whole numbers beside nulls, keys would lose their last bits.
             columns = dict(zip(("row", "id", "n_words", "key", "place", "first", "near"), zip(*rows)))
-            yield pd.DataFrame({k: pd.array(v, "string" if k == "near" else "Int64") for k, v in columns.items()})
+            text = {"near"} | ({"id"} if id_type == "string" else set())
+            yield pd.DataFrame({k: pd.array(v, "string" if k in text else "Int64") for k, v in columns.items()})
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return numbered.mapInPandas(find, "row bigint, id bigint, n_words bigint, key bigint, place bigint, first bigint, near string")
+    return numbered.mapInPandas(find, f"row bigint, id {id_type}, n_words bigint, key bigint, place bigint, first bigint, near string")
 
 
 def _covered(spans: str) -> str:
@@ -128,11 +129,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     Words are runs of letters A-Z in either case, digits and non-ASCII characters. An item
     of fewer than ``window`` words is one window; an item without words, or a null, is
     none. Each row has the findings of its own text, also if its ``doc_id`` is repeated or
-    null; repeated items count once. Other columns are not read.
+    null; repeated items count once. Ids are whole numbers or text. Other columns are not read.
     """
     windows = saved(benchmark_windows(items, window))
     sizes = [r[0] for r in windows.select(F.least("size", F.lit(SHINGLE))).distinct().collect()]
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
+    id_type = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "bigint"
+    texts = docs.select(F.col("doc_id").cast(id_type).alias("id"), F.col("text").cast("string").alias("text"))
     if not sizes:
         sizes = [SHINGLE]
     counts = _corpus_counts(texts, windows.select("key").distinct(), sizes)

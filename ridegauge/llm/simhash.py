@@ -17,13 +17,15 @@ texts never crowd a subtree, as they share one fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from ridegauge.llm.checkpoints import saved
 from ridegauge.llm.components import components
@@ -49,16 +51,17 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` (the 64 bits as a signed bigint) of every row."""
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                 also: Sequence[str] = ()) -> DataFrame:
+    """``id``, ``fingerprint`` (the 64 bits as a signed bigint) and the columns ``also`` of every row."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": bits})
+            bits = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], np.uint64).view(np.int64)
+            yield batch.drop_columns("text").append_column("fingerprint", pa.array(bits))
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInPandas(hashed, "id bigint, fingerprint bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), *also, F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(hashed, StructType(rows.schema.fields[:-1]).add("fingerprint", LongType()))
 
 
 def _split(values: np.ndarray, low: np.ndarray, bit: np.uint64) -> np.ndarray:
@@ -205,8 +208,8 @@ def _by_id(marks: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                    max_distance: int = 2) -> DataFrame:
-    """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits) and ``component_id``.
+                    max_distance: int = 2, also: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: its id, ``fingerprint`` (16 hex digits), ``component_id`` and the columns ``also``.
 
     ``component_id`` is the smallest id that links of at most ``max_distance`` bits reach,
     the row's own included. Ids are whole numbers; rows that repeat an id count as one
@@ -214,9 +217,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     any other. A row without an id gets the component of its fingerprint, null if no row
     of that fingerprint has an id. Other columns are not read.
     """
-    marks = saved(fingerprints(docs, id_col, text_col, shingle))
+    marks = saved(fingerprints(docs, id_col, text_col, shingle, also))
     nodes = saved(marks.groupBy("fingerprint").agg(F.min("id").alias("node")))
     groups = components(links(nodes.where("node is not null"), max_distance).unionByName(_by_id(marks, nodes)))
     named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marks.join(named, "fingerprint").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", *also)

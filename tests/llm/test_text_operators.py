@@ -68,6 +68,12 @@ def test_rows_that_share_an_id_share_their_group(spark):
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter({(5, 2): 2, (2, 2): 1, (9, 2): 2, (7, 2): 1, (None, 2): 1, (8, 8): 2})
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    given = [((1 << 62) + 1, "river"), ((1 << 62) + 3, "river stone light"), (None, "rain")]
+    got = simhash.near_duplicates(rows.documents(spark, given), also=["label"]).collect()
+    assert {(r.doc_id, r.component_id, r.label) for r in got} == {(i, i, "l") for i, _ in given}
+
+
 def test_trie_join_finds_every_near_pair_even_in_crowded_subtrees(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 12, dtype=np.uint64)
