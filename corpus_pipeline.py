@@ -28,30 +28,39 @@ def quality_rules_stage(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are likelier good than bad."""
-    model = quality_model(docs, read_table(spark, folder, "labels"))
+    """Documents that are likelier good than bad.
+
+    The model learns from the labelled documents of the whole corpus: few bad ones pass the
+    quality rules, so those that reach this stage would teach it little about them.
+    """
+    model = quality_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return docs.where(quality_classifier.score(model, F.col("text")) >= 0.5)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Each document as one column ``doc`` with a ``row`` number of its own, stored so that every read sees the same numbers."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc``, with a digest of its id and text as ``key``: the same on every read, and never null."""
+    text = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("doc_id", "text")]
+    return docs.select(F.md5(F.concat_ws("\n", *text)).alias("key"), F.struct("*").alias("doc"))
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
-    rows = _numbered(docs)
-    groups = simhash.near_duplicates(rows.select("row", "doc.text"), "row").select("row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    chosen = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(chosen.select("first.row"), "row", "left_semi").select("doc.*")
+    rows = _keyed(docs)
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "key", "doc.doc_id", "doc.text")
+    groups = simhash.near_duplicates(numbered, "row", also=["key", "doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    chosen = groups.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    # Rows that repeat both id and text share their key, so one of them is left over.
+    return rows.join(chosen.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark passage, whether or not they have an id."""
-    rows = _numbered(docs)
-    found = decontamination.contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, folder, "benchmark"))
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
+    rows = _keyed(docs)
+    found = decontamination.contamination(rows.select(F.col("key").alias("doc_id"), "doc.text"), read_table(spark, folder, "benchmark"))
+    # Stored, so that Spark knows how few they are before it decides whether to shuffle all texts.
+    contaminated = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("key")).distinct())
+    return rows.join(contaminated, "key", "left_anti").select("doc.*")
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
