@@ -1,8 +1,8 @@
-"""Where and when trips start: flows between areas, and a forecast of pickups by area and hour."""
+"""Where and when trips start and end: flows between areas, cabs that gather there, and a forecast of pickups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.operators import metrics
@@ -14,6 +14,21 @@ def area_flows(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.avg("trip_seconds").alias("avg_seconds"), F.avg(metrics.finite_miles()).alias("avg_miles"))
 
 
+def area_balance(trips: DataFrame) -> DataFrame:
+    """``pickups`` and ``dropoffs`` of every area by hour of day, and the cabs ``gathered`` there since midnight.
+
+    ``gathered`` falls below zero where more trips start than end, so cabs have to come empty.
+    An end of a trip without area or time isn't counted; the other end is. Hours without any
+    have no row.
+    """
+    ends = [F.struct(F.col(f"{end}_area").alias("area"), F.hour(f"{end}_ts").alias("hour"),
+                     F.lit(int(end == "pickup")).alias("pickup")) for end in ("pickup", "dropoff")]
+    hourly = trips.select(F.inline(F.array(*ends))).where("area is not null and hour is not null").groupBy("area", "hour").agg(
+        F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs"))
+    so_far = Window.partitionBy("area").orderBy("hour")
+    return hourly.withColumn("gathered", F.sum(F.col("dropoffs") - F.col("pickups")).over(so_far))
+
+
 def forecast_area_demand(trips: DataFrame, cutoff: str = "2016-12-01", end: str = "2017-01-01", recent_days: int = 28) -> DataFrame:
     """Pickups of every area in every hour from ``cutoff`` to ``end``, with a forecast from earlier ones.
 

@@ -1,8 +1,8 @@
-"""Data-quality views: field validity, late records, exact repeats, clock losses."""
+"""Data-quality views: field validity, late records and corrections, exact repeats, clock losses."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import parsing
@@ -51,17 +51,37 @@ def data_quality_profile(cab: DataFrame, green: DataFrame) -> DataFrame:
 FILE_MONTH_RE = r"(?:\A|/)([0-9]{4})-([0-9]{2})(?:/|\z)"
 
 
+def months_late(pickup: Column) -> Column:
+    """Months from a pickup to the month in ``src_file``; null without either."""
+    file_year = F.regexp_extract("src_file", FILE_MONTH_RE, 1).try_cast("int")
+    file_month = F.regexp_extract("src_file", FILE_MONTH_RE, 2).try_cast("int")
+    return ((file_year * 12 + file_month) - (F.year(pickup) * 12 + F.month(pickup))).cast("int")
+
+
 def late_rows(cab: DataFrame) -> DataFrame:
     """Records that sit in a later month's file than their pickup month."""
     pickup = parsing.parse_ymd24("start_time")
-    file_year = F.regexp_extract("src_file", FILE_MONTH_RE, 1).try_cast("int")
-    file_month = F.regexp_extract("src_file", FILE_MONTH_RE, 2).try_cast("int")
-    late = (file_year * 12 + file_month) - (F.year(pickup) * 12 + F.month(pickup))
     out = cab.select("ride_id", "src_file", pickup.alias("pickup_ts"),
-                     late.cast("int").alias("months_late"))
+                     months_late(pickup).alias("months_late"))
     return out.where(F.col("months_late") > 0)
 
 
+def late_corrections(log: DataFrame) -> DataFrame:
+    """How long each month's published figures kept changing, from ``versions.change_log``.
+
+    One row per pickup month and delay in months, with the ``corrections`` that arrived with
+    that delay and ``settled``, the share of all known corrections of that month that had
+    arrived by then. A ride counts for the month it was published under, so for the pickup
+    of the version that was corrected; without one it is left out, as are files without a
+    month in their path.
+    """
+    pickup = parsing.parse_ymd24("before.start_time")
+    counts = log.groupBy(F.date_format(pickup, "yyyy-MM").alias("trip_month"), months_late(pickup).alias("months_late")).agg(
+        F.count(F.lit(1)).alias("corrections")).where("trip_month is not null and months_late is not null")
+    month = Window.partitionBy("trip_month")
+    return counts.withColumn("settled", F.sum("corrections").over(month.orderBy("months_late")) / F.sum("corrections").over(month))
+
+
 def dedupe_exact_rows(records: DataFrame) -> DataFrame:
     """Distinct rows over all columns; NULLs compare equal, text compares exactly.
 

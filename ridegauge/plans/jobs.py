@@ -393,6 +393,11 @@ def export_change_log(spark: SparkSession, folder: str) -> DataFrame:
         change(lambda c: metrics.finite(parsing.parse_miles(c)), CAB_LAYOUT.distance_field).alias("miles_change"))
 
 
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """How many months after the trips their corrections arrive, per pickup month."""
+    return quality.late_corrections(versions.change_log(_cab(spark, folder)))
+
+
 # Stored trips and fleets ---------------------------------------------------------
 
 def trip_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,6 +433,11 @@ def double_booked_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.double_booked_vehicles(_current_trips(spark, folder, "taxi_id", "pickup_ts", "dropoff_ts"))
 
 
+def area_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout-A cabs that gather in or leave each area over the day, each ride counted once."""
+    return demand.area_balance(_current_trips(spark, folder, "pickup_area", "dropoff_area", "pickup_ts", "dropoff_ts"))
+
+
 def forecast_area_demand(spark: SparkSession, folder: str) -> DataFrame:
     """December's pickups by area and hour beside their forecast from earlier months."""
     return demand.forecast_area_demand(_current_trips(spark, folder, "pickup_area", "pickup_ts"))

@@ -602,6 +602,21 @@ EXPORT_CHANGE_LOG_SQL = _with("once AS (SELECT DISTINCT * FROM cab_t)", f"""log
   FROM once WINDOW w AS (PARTITION BY ride_id ORDER BY src_file))""") + """SELECT * FROM log
 WHERE previous_file IS NOT NULL AND len(changed_fields) > 0"""
 
+LATE_CORRECTIONS_SQL = _with("once AS (SELECT DISTINCT * FROM cab_t)", f"""log AS (
+  SELECT lag(pickup_ts) OVER w AS told, try_cast(regexp_extract(src_file, '(?:^|/)([0-9]{{4}}-[0-9]{{2}})(?:/|$)', 1) || '-01' AS DATE) AS file_month,
+    lag(src_file) OVER w IS NOT NULL AND ({' OR '.join(f"{f} IS DISTINCT FROM lag({f}) OVER w" for f in _FIELDS)}) AS changed
+  FROM once WINDOW w AS (PARTITION BY ride_id ORDER BY src_file))""", """late AS (
+  SELECT strftime(told, '%Y-%m') AS trip_month, CAST(date_diff('month', told, file_month) AS INT) AS months_late, count(*) AS corrections
+  FROM log WHERE changed AND told IS NOT NULL AND file_month IS NOT NULL GROUP BY ALL)""") + """SELECT *,
+  sum(corrections) OVER (PARTITION BY trip_month ORDER BY months_late) / sum(corrections) OVER (PARTITION BY trip_month) AS settled FROM late"""
+
+AREA_BALANCE_SQL = _with(_CURRENT, """ends AS (
+  SELECT pickup_area AS area, hour(pickup_ts) AS hour, 1 AS pickup FROM cur
+  UNION ALL SELECT dropoff_area, hour(dropoff_ts), 0 FROM cur)""") + """SELECT area, CAST(hour AS INT) AS hour,
+  CAST(sum(pickup) AS BIGINT) AS pickups, CAST(sum(1 - pickup) AS BIGINT) AS dropoffs,
+  CAST(sum(sum(1 - 2 * pickup)) OVER (PARTITION BY area ORDER BY hour) AS BIGINT) AS gathered
+FROM ends WHERE area IS NOT NULL AND hour IS NOT NULL GROUP BY area, hour"""
+
 # Every job with a reference statement, by job name.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridegauge.operators import demand, fleet, metrics, prices, versions
+from ridegauge.operators import demand, fleet, metrics, prices, quality, versions
 from ridegauge.plans import jobs
 from ridegauge.sources import tables
 
@@ -35,6 +35,23 @@ def test_change_log_compares_neighbouring_versions(spark):
     assert log.where("before.payment = 'y' and after.payment is null").count() == 1
 
 
+def test_corrections_by_delay(spark):
+    file = "cab/2016-{:02}/x.csv".format
+    rows = [("r1", "2016-01-31 23:45:00", "1", file(1)), ("r1", "2016-01-31 23:45:00", "1", file(1)), ("r1", "2016-02-01 00:00:00", "1", file(2)),
+            ("r1", "2016-02-01 00:00:00", "2", file(4)), ("r2", "2016-01-05 10:00:00", "1", file(2)), ("r2", "2016-01-05 10:00:00", "3", file(3)),
+            ("r3", "2016-01-05 10:00:00", "1", file(1)), ("r3", "2016-01-05 10:00:00", "1", file(2)), ("r4", "N/A", "1", file(1)), ("r4", None, "1", file(2)),
+            ("r5", "2016-03-05 10:00:00", "1", "a.csv"), ("r5", "2016-03-05 10:00:00", "2", "b.csv")]
+    log = versions.change_log(spark.createDataFrame(rows, "ride_id string, start_time string, duration_s string, src_file string"))
+    assert helpers.spark_rows(quality.late_corrections(log)) == {("2016-01", 1, 1, 0.5): 1, ("2016-01", 2, 1, 1.0): 1, ("2016-02", 2, 1, 1.0): 1}
+
+
+def test_cabs_gather_where_more_trips_end(spark):
+    ride = lambda start, end, hour, until: dict(pickup_area=start, dropoff_area=end, pickup_ts=hour and at(hour), dropoff_ts=until and at(until))
+    given = [ride("1", "2", 7.5, 8), ride("1", "2", 7.9, 8.1), ride("2", "1", 32.5, 33), ride("1", None, 23, 23), ride(None, "2", None, 7), ride("3", "3", None, None)]
+    assert helpers.spark_rows(demand.area_balance(trips(spark, *given))) == dict.fromkeys(
+        [("1", 7, 2, 0, -2), ("1", 9, 0, 1, -1), ("1", 23, 1, 0, -2), ("2", 7, 0, 1, 1), ("2", 8, 1, 2, 2)], 1)
+
+
 def test_scorecard(spark):
     given = [dict(company="7", taxi_id="t1", trip_seconds=60, trip_miles=1.0, total=5.0), dict(company="7", taxi_id="t1", trip_seconds=0, trip_miles=float("nan")),
              dict(company="7", taxi_id="t2", total=float("inf")), dict(company="n/a", total=9.0), dict(company="07"), dict()]
