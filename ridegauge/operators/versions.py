@@ -28,6 +28,19 @@ def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_
     ])
 
 
+def merged_once(records: DataFrame, key: str = "ride_id", order: str = "src_file", many: int = 100_000) -> DataFrame:
+    """``latest_versions`` for wide rows: each is shuffled once, and sorted only after that.
+
+    To collapse repeats before the shuffle, Spark sorts all rows that a task reads, and wide
+    ones spill. This is left to keys with more than ``many`` rows, which would otherwise all
+    meet in one task. There are few such keys, and finding them reads no other column.
+    """
+    crowded = F.broadcast(records.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > many).select(key))
+    rest = records.join(crowded, key, "left_anti").repartition(key)
+    parts = [latest_versions(rows, key, order) for rows in (rest, records.join(crowded, key, "left_semi"))]
+    return parts[0].unionByName(parts[1]).select(records.columns)
+
+
 def apply_exports(incoming: DataFrame, store: str, key: str = "ride_id", order: str = "src_file",
                   whole: bool = False) -> DataFrame:
     """Upsert export files into the table stored at ``store`` and return the current rows.
@@ -36,9 +49,12 @@ def apply_exports(incoming: DataFrame, store: str, key: str = "ride_id", order:
     read, and one that was replaced takes the place of its earlier rows. The current version
     of a ride is worked out from all files, so any order or repeat of files gives the same
     rows. With ``whole``, ``incoming`` holds all files there are, and others leave the table.
+
+    Rows are stored as they come. Repeats collapse together with older versions, so that each
+    row is shuffled once.
     """
-    rows = stores.refreshed(incoming, store, DataFrame.distinct, others=not whole, name=order)
-    return latest_versions(rows, key, order)
+    rows = stores.refreshed(incoming, store, lambda records: records, others=not whole, name=order)
+    return merged_once(rows, key, order)
 
 
 def change_log(records: DataFrame, key: str = "ride_id", order: str = "src_file") -> DataFrame:

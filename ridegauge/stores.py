@@ -107,7 +107,8 @@ class FileStore:
         if changed:
             batch = f"b{uuid.uuid4().hex}"
             rows = build(records.where(F.col(self.name).isin(changed)))
-            rows.withColumn("stored_file", F.col(self.name)).write.partitionBy("stored_file").parquet(f"{self.path}/rows/stored_batch={batch}")
+            # A folder for each export file, as older batches have, would make Spark sort all rows before it writes them.
+            rows.write.parquet(f"{self.path}/rows/stored_batch={batch}/stored_file=all")
             after |= {f: StoredFile(states[f], batch) for f in changed}
         return after
 
@@ -120,7 +121,7 @@ class FileStore:
             self.files = dict(files)
 
     def read(self, files: Mapping[str, StoredFile] | None = None) -> DataFrame:
-        """The stored rows of ``files``, or of all files in the store. Other files' rows are not read."""
+        """The stored rows of ``files``, or of all files in the store. Batches without any of them are not read."""
         batches: dict[str, list[str]] = {}
         for name, stored in (self.files if files is None else files).items():
             batches.setdefault(stored.batch, []).append(name)
@@ -129,7 +130,7 @@ class FileStore:
         schema = StructType([*self.schema.fields]).add("stored_batch", "string").add("stored_file", "string")
         rows = (self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
                 .parquet(*[f"{self.path}/rows/stored_batch={b}" for b in batches]))
-        wanted = [(F.col("stored_batch") == b) & F.col("stored_file").isin(names) for b, names in batches.items()]
+        wanted = [(F.col("stored_batch") == b) & F.col(self.name).isin(names) for b, names in batches.items()]
         return rows.where(reduce(lambda a, b: a | b, wanted)).select(self.schema.names)
 
 

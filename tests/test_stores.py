@@ -61,6 +61,19 @@ def test_only_changed_files_are_worked_out_again(spark, folder, tmp_dir):
     assert again.read().where(F.col("src_file") == names[0]).isEmpty()
 
 
+def test_batches_with_a_folder_for_each_file_are_still_read(spark, folder, tmp_dir):
+    cab = tables.cab_rides(spark, folder).select("src_file", "ride_id")
+    names = sorted(r[0] for r in cab.select("src_file").distinct().collect())
+    old = cab.where(F.col("src_file").isin(names[:3]))
+    old.withColumn("stored_file", F.col("src_file")).write.partitionBy("stored_file").parquet(f"{tmp_dir}/store/rows/stored_batch=b1")
+    store = stores.FileStore(spark, f"{tmp_dir}/store", cab.schema)
+    states = stores.file_states(old)
+    store.commit({f: stores.StoredFile(states[f], "b1") for f in names[:3]})
+    store.commit(store.add(cab, lambda rows: rows))
+    assert {store.files[f].batch for f in names[:3]} == {"b1"}
+    assert helpers.spark_rows(store.read()) == helpers.spark_rows(cab)
+
+
 def test_stored_trips_follow_their_tables(spark, sf001, folder, data_root):
     first = helpers.spark_rows(jobs.trip_store(spark, folder))
     assert first == helpers.spark_rows(jobs.trip_store(spark, folder)) == helpers.spark_rows(jobs.trip_store(spark, sf001))

@@ -6,6 +6,7 @@ import os
 import random
 
 import helpers
+from ridegauge import stores
 from ridegauge.operators import versions
 from ridegauge.sources import tables
 
@@ -32,3 +33,25 @@ def test_same_file_repeats_collapse(spark):
     df = spark.createDataFrame(rows, "ride_id string, start_time string, src_file string")
     got = sorted(tuple(r) for r in versions.latest_versions(df).collect())
     assert got == [("r1", "y", "cab/2016-02/a.csv"), ("r2", None, "cab/2016-01/a.csv")]
+
+
+def test_exports_are_stored_as_they_come(spark, tmp_dir):
+    rows = [(f"r{i * 7 % 50}", str(i), f"cab/2016-0{i % 3 + 1}/a.csv") for i in range(200)]
+    rows += rows[:20]
+    spark.createDataFrame(rows, "ride_id string, start_time string, src_file string").coalesce(1).write.parquet(f"{tmp_dir}/in")
+    exports = spark.read.parquet(f"{tmp_dir}/in")
+    merged = versions.apply_exports(exports, f"{tmp_dir}/store")
+    stored = stores.FileStore(spark, f"{tmp_dir}/store", exports.schema).read()
+    assert [tuple(r) for r in stored.collect()] == rows, "rows were shuffled or sorted on their way into the table"
+    assert helpers.spark_rows(merged) == helpers.spark_rows(versions.latest_versions(exports))
+
+
+def test_rides_with_many_rows_merge_like_others(spark):
+    rows = [("cab/2016-01/a.csv", "r1", "x")] * 9 + [("cab/2016-02/a.csv", "r1", None), ("cab/2016-01/a.csv", "r2", "y"),
+            ("cab/2016-03/a.csv", "r2", "z"), ("cab/2016-01/a.csv", None, "n"), ("cab/2016-02/a.csv", None, "m")]
+    df = spark.createDataFrame(rows, "src_file string, ride_id string, start_time string")
+    for many in (1, 2, 5, 100):
+        got = versions.merged_once(df, many=many)
+        assert got.columns == df.columns
+        assert helpers.spark_rows(got) == {("cab/2016-02/a.csv", "r1", None): 1, ("cab/2016-03/a.csv", "r2", "z"): 1,
+                                           ("cab/2016-02/a.csv", None, "m"): 1}
