Quality rules: count trusted texts where they are read instead of shuffling them

Symptom: judge_quality shuffled 64 MB for 0.10 GB of documents, mostly whole texts on their way to a join with the trusted ids.
Evidence: Every text that one small bit table couldn't rule out was joined by id, and that is each trusted text and some others.
Fix: A second bit table holds the other ids that pass the first by chance, so only texts that pass both are shuffled. Both tables are broadcast and keep their size. Trusted and all n-grams are counted in one pass.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 923 -> 876 s, shuffle 0.33 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.82 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 173 -> 111 MB; at 6 GB of input CPU 7385 -> 5075 s, shuffle 5.75 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.19 GB, longest task 95 -> 67 s, peak JVM execution memory of a task 207 -> 213 MB; with hot keys, at 0.6 GB of input CPU 421 -> 349 s, shuffle 0.12 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 138 -> 111 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
@@ -71,15 +71,32 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
-def _among(ids: DataFrame, bits: int = 1 << 20) -> Column:
-    """Whether ``doc_id`` may be one of ``ids``: a test on a table of ``bits`` bits, which is all that reaches the driver."""
-    slot = f"pmod(xxhash64(doc_id), {bits})"
-    word, bit = F.expr(f"cast({slot} div 64 as int)"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))")
-    table = [0] * (bits // 64)
-    for row in ids.groupBy(word.alias("at")).agg(F.bit_or(bit).alias("bits")).collect():
-        table[row["at"]] = row["bits"]
-    held = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-    return F.get(held, word).bitwiseAND(bit) != 0
+def _among(docs: DataFrame, ids: DataFrame, name: str, seed: int, bits: int) -> DataFrame:
+    """``docs`` with a column ``name``: whether ``doc_id`` may be one of ``ids``.
+
+    This is looked up in a broadcast table of ``bits`` bits, 64 to a row. Some other ids pass by
+    chance; which ones depends on ``seed``.
+    """
+    slot = f"pmod(xxhash64(doc_id, {seed}), {bits})"
+    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))")
+    table = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("held"))
+    found = docs.withColumn("word", word).join(F.broadcast(table), "word", "left")
+    return found.withColumn(name, F.coalesce(F.col("held").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "held")
+
+
+def _with_trust(docs: DataFrame, trusted: DataFrame, bits: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
+    """Every ``text`` with a mark ``trusted``, and the trusted texts that have no mark there.
+
+    Two tables of bits settle most texts where they are read: one of the trusted ids, and one
+    of the other ids that pass the first by chance. Only texts that pass both are shuffled, to
+    be joined with the trusted ids. The tables keep their size, so in a corpus of many
+    millions of documents more texts pass both.
+    """
+    docs = _among(docs.select("doc_id", "text"), trusted, "passes", 1, bits)
+    others = docs.where("passes").select("doc_id").join(trusted.hint("merge"), "doc_id", "left_anti")
+    docs = _among(docs, others, "doubtful", 2, bits)
+    joined = docs.where("passes and doubtful").join(trusted.hint("merge"), "doc_id", "left_semi")
+    return docs.select("text", F.expr("passes and not doubtful").alias("trusted")), joined.select("text", F.lit(True).alias("trusted"))
 
 
 @dataclass(frozen=True)
@@ -91,9 +108,10 @@ class GramWeights:
 
 
 def _bucket_counts(docs: DataFrame, buckets: int, gram_words: int) -> DataFrame:
-    """``bucket`` and ``n``, its n-grams in all of ``docs``."""
-    grams = _with_words(docs).select(F.explode(F.expr(_grams(gram_words))).alias("gram"))
-    return grams.groupBy(F.expr(f"cast(pmod(gram, {buckets}) as int)").alias("bucket")).agg(F.count("*").alias("n"))
+    """``bucket``, ``n``, its n-grams in all of ``docs``, and ``t``, those in rows marked as ``trusted``."""
+    grams = _with_words(docs).select("row.trusted", F.explode(F.expr(_grams(gram_words))).alias("gram"))
+    return grams.groupBy(F.expr(f"cast(pmod(gram, {buckets}) as int)").alias("bucket")).agg(
+        F.count("*").alias("n"), F.count_if("trusted").alias("t"))
 
 
 def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 17, gram_words: int = 2,
@@ -103,13 +121,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 17, gr
     ``trusted`` has each ``doc_id`` once, as ``trusted_documents`` does. Each bucket starts with ``prior``
     n-grams seen and expected, so rare ones weigh little and a corpus without trusted documents
     has weights of 0.
-
-    Counting all documents needs no join. Of the texts, only those that a small table of bits
-    can't rule out are joined with the trusted ids, in the same way at every size.
     """
-    known = docs.where(_among(trusted)).select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
-    every, good = (_bucket_counts(d, buckets, gram_words) for d in (docs.select("text"), known))
-    counts = every.join(good.withColumnRenamed("n", "t"), "bucket", "left").select("bucket", "n", F.coalesce("t", F.lit(0)).alias("t")).toPandas()
+    every, late = (_bucket_counts(texts, buckets, gram_words) for texts in _with_trust(docs, trusted))
+    counts = every.join(late.select("bucket", F.col("t").alias("late")), "bucket", "left").select(
+        "bucket", "n", (F.col("t") + F.coalesce("late", F.lit(0))).alias("t")).toPandas()
     expected = counts["t"].sum() * counts["n"] / max(1, counts["n"].sum())
     weights = np.zeros(buckets)
     weights[counts["bucket"]] = np.log((counts["t"] + prior) / (expected + prior))

@@ -128,6 +128,18 @@ def test_gram_weights_without_trusted_documents_are_zero(spark):
     assert set(quality_rules.gram_weights(docs, none, buckets=64).weights) == {0.0}
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 23])
+def test_trusted_texts_are_settled_where_they_are_read(spark, bits):
+    ids = [*range(300), 4, 4, 5, None, None]
+    docs = spark.createDataFrame([(i, f"{i} {k}") for k, i in enumerate(ids)] + [(6, None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0 or i == 4)) for i in range(600)] + [(None, 1), (4, 1)], "doc_id bigint, quality int")
+    every, late = quality_rules._with_trust(docs, quality_rules.trusted_documents(labels), bits)
+    found = [r.text for r in every.where("trusted").union(late).collect()]
+    assert Counter(found) == Counter([f"{i} {k}" for k, i in enumerate(ids) if i is not None and (i % 3 == 0 or i == 4)] + [None])
+    # Small tables are nearly full, so that many texts must be joined; large ones leave none to join.
+    assert every.count() == len(ids) + 1 and (late.count() > 0) == (bits == 64)
+
+
 def test_classifier_separates_held_out_junk(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     model = quality_classifier.fit(docs, labels.where("doc_id % 3 <> 1"))
