@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.operators.bit_tables import mark_among
+
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Mean log ratio from which a document reads like trusted text.
@@ -71,19 +73,6 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
-def _among(docs: DataFrame, ids: DataFrame, name: str, seed: int, bits: int) -> DataFrame:
-    """``docs`` with a column ``name``: whether ``doc_id`` may be one of ``ids``.
-
-    This is looked up in a broadcast table of ``bits`` bits, 64 to a row. Some other ids pass by
-    chance; which ones depends on ``seed``.
-    """
-    slot = f"pmod(xxhash64(doc_id, {seed}), {bits})"
-    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))")
-    table = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("held"))
-    found = docs.withColumn("word", word).join(F.broadcast(table), "word", "left")
-    return found.withColumn(name, F.coalesce(F.col("held").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "held")
-
-
 def _with_trust(docs: DataFrame, trusted: DataFrame, bits: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
     """Every ``text`` with a mark ``trusted``, and the trusted texts that have no mark there.
 
@@ -92,9 +81,9 @@ def _with_trust(docs: DataFrame, trusted: DataFrame, bits: int = 1 << 23) -> tup
     be joined with the trusted ids. The tables keep their size, so in a corpus of many
     millions of documents more texts pass both.
     """
-    docs = _among(docs.select("doc_id", "text"), trusted, "passes", 1, bits)
+    docs = mark_among(docs.select("doc_id", "text"), trusted, "doc_id", "passes", 1, bits)
     others = docs.where("passes").select("doc_id").join(trusted.hint("merge"), "doc_id", "left_anti")
-    docs = _among(docs, others, "doubtful", 2, bits)
+    docs = mark_among(docs, others, "doc_id", "doubtful", 2, bits)
     joined = docs.where("passes and doubtful").join(trusted.hint("merge"), "doc_id", "left_semi")
     return docs.select("text", F.expr("passes and not doubtful").alias("trusted")), joined.select("text", F.lit(True).alias("trusted"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge import stores
+from ridegauge.operators.bit_tables import mark_among
 
 
 def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_file") -> DataFrame:
@@ -28,6 +29,19 @@ def latest_versions(records: DataFrame, key: str = "ride_id", order: str = "src_
     ])
 
 
+def latest_of_repeated(records: DataFrame, key: str = "ride_id", order: str = "src_file") -> DataFrame:
+    """``latest_versions`` where most keys have one row: such a row is current, and isn't shuffled.
+
+    Keys with more rows are found by a digest of the key alone. A small table of bits picks
+    their rows out, and a few others, which are merged with them and stay as they are.
+    """
+    rows = records.withColumn("_digest", F.xxhash64(key))
+    repeated = rows.groupBy("_digest").agg(F.count("*").alias("n")).where("n > 1")
+    marked = mark_among(rows, repeated, "_digest", "_repeated")
+    several = latest_versions(marked.where("_repeated").select(records.columns), key, order)
+    return marked.where("not _repeated").select(records.columns).unionByName(several)
+
+
 def merged_once(records: DataFrame, key: str = "ride_id", order: str = "src_file", many: int = 100_000) -> DataFrame:
     """``latest_versions`` for wide rows: each is shuffled once, and sorted only after that.
 

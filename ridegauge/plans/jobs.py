@@ -412,10 +412,10 @@ def trip_store(spark: SparkSession, folder: str) -> DataFrame:
         "company", *PLACES)
 
 
-def _current_trips(spark, folder, *columns):
+def _current_trips(spark, folder, *columns, merge=versions.latest_versions):
     """The latest version of every layout-A ride; Spark doesn't leave unread columns out of a version."""
     trips = _cab_trips(spark, folder, MONEY + PLACES).select("ride_id", "src_file", *columns)
-    return versions.latest_versions(trips)
+    return merge(trips)
 
 
 def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,7 +425,8 @@ def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Working shifts of every layout-A vehicle, at least 8 hours apart."""
-    return fleet.vehicle_shifts(_current_trips(spark, folder, "taxi_id", "pickup_ts", "dropoff_ts", "trip_seconds", "total"))
+    return fleet.vehicle_shifts(_current_trips(spark, folder, "taxi_id", "pickup_ts", "dropoff_ts", "trip_seconds", "total",
+                                               merge=versions.latest_of_repeated))
 
 
 def double_booked_vehicles(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,15 @@ def test_rides_with_many_rows_merge_like_others(spark):
         assert got.columns == df.columns
         assert helpers.spark_rows(got) == {("cab/2016-02/a.csv", "r1", None): 1, ("cab/2016-03/a.csv", "r2", "z"): 1,
                                            ("cab/2016-02/a.csv", None, "m"): 1}
+
+
+def test_only_repeated_rides_are_merged(spark, monkeypatch):
+    rows = [(f"r{i}", "f1", str(i)) for i in range(200)] + [("r1", "f1", "1"), ("r2", "f3", None), ("r2", "f2", "x"), (None, "f1", "a"), (None, "f2", "b"), ("", "f1", None)]
+    records = spark.createDataFrame(rows, "ride_id string, src_file string, company string").repartition(3)
+    expected = helpers.spark_rows(versions.latest_versions(records))
+    merged, merge = [], versions.latest_versions
+    monkeypatch.setattr(versions, "latest_versions", lambda part, *names: merged.append(part.count()) or merge(part, *names))
+    found = versions.latest_of_repeated(records)
+    assert found.columns == records.columns and helpers.spark_rows(found) == expected
+    assert merged == [7]
+    assert versions.latest_of_repeated(records.limit(0)).count() == 0
